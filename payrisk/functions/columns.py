@@ -11,6 +11,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# White space stripped around text values: space, tab, newline, carriage return, form feed, vertical tab.
+WHITESPACE = " \t\n\r\f\x0b"
 # A decimal number as text: optional sign, digits with an optional point, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer as text.
@@ -30,7 +32,7 @@ def col(c: str | Column) -> Column:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+    return F.btrim(col(c), F.lit(WHITESPACE))
 
 
 def parse_number(c: str | Column) -> Column:

@@ -12,18 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.config import SkewParams
-from payrisk.session import checkpoint_root
+from payrisk.session import work_path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a small intermediate table to the shared work folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, name: str, spread: bool = True) -> DataFrame:
+    """Write an intermediate table once as Parquet under the shared work folder and read it back.
+
+    Used for inputs that many branches of a plan read (the normalized history):
+    the parsing runs once, lineage is cut, and later scans prune columns.  An
+    input with fewer partitions than the cluster's parallelism is spread
+    round-robin first, so a single large file does not serialise the plan.
+    """
+    spark = df.sparkSession
+    parallelism = spark.sparkContext.defaultParallelism
+    if spread and df.rdd.getNumPartitions() < parallelism:
+        df = df.repartition(parallelism)
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Materialize `df`, count it, and mark it for broadcast only if it has at most `max_rows` rows."""
-    df = materialize(df)
+    """Write `df` once, count it, and mark it for broadcast only if it has at most `max_rows` rows."""
+    df = stage(df, "dim", spread=False)
     return F.broadcast(df) if df.count() <= max_rows else df
 
 

@@ -19,6 +19,7 @@ from payrisk.operators.device import with_device
 from payrisk.operators.evidence import with_evidence
 from payrisk.operators.geo import with_geo
 from payrisk.operators.profiles import HistoryIndex, attach_profiles, build_index
+from payrisk.operators.skew import stage
 from payrisk.operators.temporal import with_temporal
 
 SCORE_COLUMNS = (
@@ -64,6 +65,7 @@ def score(targets: DataFrame, index: HistoryIndex, evidence: bool = False) -> Da
 
 def score_transactions(history: DataFrame, locations: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score every history row against its customer's other rows (one row out per row in)."""
+    history = stage(history, "history")
     index = build_index(history, locations, config)
     return null_non_finite(score(history, index).select(*SCORE_COLUMNS))
 

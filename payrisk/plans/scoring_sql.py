@@ -7,7 +7,7 @@ pairs.  Tests compare the Spark plan with these queries on small tables.
 
 from payrisk.sources.history_sql import NORMALIZED_CTE
 
-_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_STRIP = "trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 
 
 def _present(c: str) -> str:

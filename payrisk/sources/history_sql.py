@@ -6,7 +6,7 @@ queries start from.
 """
 
 # Strip leading/trailing white space the way the Spark reader does.
-_STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_STRIP = "trim({c}, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))"
 _NUMBER = "^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
