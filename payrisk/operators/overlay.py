@@ -82,14 +82,14 @@ def apply_verdicts(decided: DataFrame, replies: DataFrame) -> DataFrame:
     `decided` needs transaction_id, decision, action and reasoning.  Adds `fallback` and
     appends a note to `trace` when that column exists.
     """
-    latest = latest_replies(replies).withColumn("verdict", parse_verdict(F.col("reply"))).drop("reply")
+    latest = latest_replies(replies).withColumn("_reply", parse_verdict(F.col("reply"))).drop("reply")
     df = decided.join(latest, "transaction_id", "left")
-    use = F.col("verdict").isNotNull()
+    use = F.col("_reply").isNotNull()
     df = df.withColumns(
         {
-            "decision": F.when(use, F.col("verdict.decision")).otherwise(F.col("decision")),
-            "action": F.when(use, F.col("verdict.action")).otherwise(F.col("action")),
-            "reasoning": F.when(use, F.col("verdict.reasoning")).otherwise(F.col("reasoning")),
+            "decision": F.when(use, F.col("_reply.decision")).otherwise(F.col("decision")),
+            "action": F.when(use, F.col("_reply.action")).otherwise(F.col("action")),
+            "reasoning": F.when(use, F.col("_reply.reasoning")).otherwise(F.col("reasoning")),
             "fallback": ~use,
         }
     )
@@ -100,4 +100,4 @@ def apply_verdicts(decided: DataFrame, replies: DataFrame) -> DataFrame:
                 F.concat(F.col("trace"), F.array(F.lit("Verdict reply unusable; label rule applied")))
             ),
         )
-    return df.drop("verdict")
+    return df.drop("_reply")

@@ -23,7 +23,7 @@ from payrisk.functions.columns import (
 )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path:
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
     Fails with FileNotFoundError when the path does not exist.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise FileNotFoundError(path)
     if path.rstrip("/").lower().endswith(".csv"):
         reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
@@ -51,7 +51,7 @@ def read_history(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     tried = []
     for p in paths:
         tried.append(p)
-        if _exists(spark, p):
+        if path_exists(spark, p):
             return read_table(spark, p)
     raise FileNotFoundError(f"no history table among {tried}")
 
