@@ -34,12 +34,12 @@ def with_device(df: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFra
             "device_rarity_risk": F.when(usable, F.lit(1.0) - same / n),
             "proxy_risk": F.when(F.col("is_proxy_ip"), F.lit(1.0)).when(~F.col("is_proxy_ip"), F.lit(0.0)),
             "browser_risk": F.when(
-                own_br.isNotNull() & (F.size("p_br_counts") > 0),
-                F.when(F.element_at("p_br_counts", own_br).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)),
+                own_br.isNotNull() & (F.col("p_br_n") > 0),
+                F.when(F.col("p_same_br") > 0, F.lit(0.0)).otherwise(F.lit(1.0)),
             ),
             "device_type_risk": F.when(
-                own_dt.isNotNull() & (F.size("p_dt_counts") > 0),
-                F.when(F.element_at("p_dt_counts", own_dt).isNull(), F.lit(1.0)).otherwise(F.lit(0.0)),
+                own_dt.isNotNull() & (F.col("p_dt_n") > 0),
+                F.when(F.col("p_same_dt") > 0, F.lit(0.0)).otherwise(F.lit(1.0)),
             ),
         }
     )

@@ -28,11 +28,11 @@ def with_evidence(df: DataFrame) -> DataFrame:
         _num(F.col("rejects_risk")),
     )
     temporal = F.format_string(
-        "hour %s vs mean history hour %s over %s hours (modes %s); deviation risk %s, rarity risk %s",
+        "hour %s vs mean history hour %s over %s hours (%s in this hour); deviation risk %s, rarity risk %s",
         F.coalesce(F.col("hour").cast("string"), F.lit("n/a")),
         _num(F.col("mean_hour"), "%.2f"),
         F.col("hour_rows").cast("string"),
-        F.array_join(F.transform(F.col("modes"), lambda h: h.cast("string")), ","),
+        F.coalesce(F.col("p_same_hour").cast("string"), F.lit("n/a")),
         _num(F.col("deviation_risk")),
         _num(F.col("rarity_risk")),
     )

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from payrisk.config import DEFAULT_CONFIG, EngineConfig
 from payrisk.functions.columns import present_text, x_log2_x
-from payrisk.operators.skew import broadcast_if_small, hot_customers, split_bucket
+from payrisk.operators.skew import broadcast_if_small, hot_customers, split_bucket, stage
 
 # Kinds of value counted per customer and per id group.
 LOCAL_HOUR, TS_HOUR, BROWSER, DEVICE_TYPE, PLACE, DEVICE = "L", "H", "B", "T", "G", "D"
@@ -84,23 +84,50 @@ def _history_rows(history: DataFrame, places: DataFrame) -> DataFrame:
     return rows.join(places, "location", "left")
 
 
-def _value_map(kind: str, key: Column, value: Column) -> Column:
-    return F.map_from_entries(F.collect_list(F.when(F.col("kind") == kind, F.struct(key, value))))
+_ENTRY = "struct<kind:string,ival:int,sval:string,plat:double,plon:double,cnt:bigint>"
+
+
+def _entries(keep: Column) -> Column:
+    """The group's (kind, value, count) entries that satisfy `keep`, collected once."""
+    return F.collect_list(F.when(keep, F.struct("kind", "ival", "sval", "plat", "plon", "cnt"))).alias("_e")
 
 
 def _typed_map(kind: str, type_: str) -> Column:
-    key = F.col("ival") if type_ == _INT_MAP else F.col("sval")
-    return F.coalesce(_value_map(kind, key, F.col("cnt")), F.create_map().cast(type_))
+    """The histogram of one kind from the collected entries."""
+    picked = F.filter(F.col("_e"), lambda x: x.getField("kind") == kind)
+    key = (lambda x: x.getField("ival")) if type_ == _INT_MAP else (lambda x: x.getField("sval"))
+    return F.map_from_entries(F.transform(picked, lambda x: F.struct(key(x).alias("k"), x.getField("cnt").alias("v")))).cast(type_)
 
 
 def _place_map() -> Column:
-    value = F.struct(F.col("cnt"), F.col("plat").alias("lat"), F.col("plon").alias("lon"))
-    return F.coalesce(
-        _value_map(PLACE, F.col("sval"), value),
-        F.create_map().cast(T.MapType(T.StringType(), _PLACE_VALUE)),
+    picked = F.filter(F.col("_e"), lambda x: x.getField("kind") == PLACE)
+
+    def entry(x: Column) -> Column:
+        value = F.struct(x.getField("cnt").alias("cnt"), x.getField("plat").alias("lat"), x.getField("plon").alias("lon"))
+        return F.struct(x.getField("sval").alias("k"), value.alias("v"))
+
+    return F.map_from_entries(F.transform(picked, entry)).cast(
+        T.MapType(T.StringType(), _PLACE_VALUE)
     )
 
 
+def _kind_sums(prefix: str) -> list[Column]:
+    """Row counts per counted kind and the hour sums, from the long (kind, value, cnt) form."""
+    def total(kind: str, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("kind") == kind, value)), F.lit(0)).cast("long")
+
+    cnt = F.col("cnt")
+    return [
+        total(LOCAL_HOUR, cnt).alias(f"{prefix}lh_n"),
+        total(LOCAL_HOUR, F.col("ival").cast("long") * cnt).alias(f"{prefix}lh_sum"),
+        total(TS_HOUR, cnt).alias(f"{prefix}th_n"),
+        total(TS_HOUR, F.col("ival").cast("long") * cnt).alias(f"{prefix}th_sum"),
+        total(BROWSER, cnt).alias(f"{prefix}br_n"),
+        total(DEVICE_TYPE, cnt).alias(f"{prefix}dt_n"),
+        total(DEVICE, cnt).alias(f"{prefix}dev_n"),
+    ]
+
+
 def _stacked(rows: DataFrame) -> DataFrame:
     """One row per (row, kind) with a non-null value: the long form of every counted attribute."""
     null_i = F.lit(None).cast("int")
@@ -282,6 +309,7 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
         F.count("br").alias("br_n"),
         F.count("dt").alias("dt_n"),
     )
+    base = stage(base, "index-base", spread=False)
     hot = hot_customers(base.select("customer_id", "rows"), config.skew)
 
     stacked = _stacked(rows)
@@ -289,13 +317,19 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
     devices = cust_vals.where(F.col("kind") == DEVICE).select(
         "customer_id", F.col("sval").alias("dev"), F.col("cnt").alias("dev_count")
     )
+    # Devices stay a (customer, device) table: a customer's device set is unbounded, the
+    # other kinds are small vocabularies (hours, browsers, device types, known places).
     cust_maps = cust_vals.groupBy("customer_id").agg(
+        _entries(F.col("kind") != DEVICE),
+        F.coalesce(F.sum(F.when(F.col("kind") == DEVICE, x_log2_x(F.col("cnt")))), F.lit(0.0)).alias("dev_s"),
+    ).select(
+        "customer_id",
         _typed_map(LOCAL_HOUR, _INT_MAP).alias("lh_counts"),
         _typed_map(TS_HOUR, _INT_MAP).alias("th_counts"),
         _typed_map(BROWSER, _STR_MAP).alias("br_counts"),
         _typed_map(DEVICE_TYPE, _STR_MAP).alias("dt_counts"),
         _place_map().alias("place_counts"),
-        F.coalesce(F.sum(F.when(F.col("kind") == DEVICE, x_log2_x(F.col("cnt")))), F.lit(0.0)).alias("dev_s"),
+        "dev_s",
     )
     customers = base.join(cust_maps, "customer_id", "left")
 
@@ -307,20 +341,37 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
     )
     id_other = id_vals.where(F.col("kind") != DEVICE).withColumn("dev_count", F.lit(None).cast("long"))
     id_maps = id_other.unionByName(id_dev).groupBy("customer_id", "transaction_id").agg(
+        _entries(F.lit(True)),
+        *_kind_sums("k_"),
+        F.coalesce(
+            F.sum(F.when(F.col("kind") == DEVICE, x_log2_x(F.col("dev_count")) - x_log2_x(F.col("dev_count") - F.col("cnt")))),
+            F.lit(0.0),
+        ).alias("k_dev_adj"),
+    ).select(
+        "customer_id",
+        "transaction_id",
         _typed_map(LOCAL_HOUR, _INT_MAP).alias("k_lh_counts"),
         _typed_map(TS_HOUR, _INT_MAP).alias("k_th_counts"),
         _typed_map(BROWSER, _STR_MAP).alias("k_br_counts"),
         _typed_map(DEVICE_TYPE, _STR_MAP).alias("k_dt_counts"),
         _place_map().alias("k_place_counts"),
         _typed_map(DEVICE, _STR_MAP).alias("k_dev_counts"),
-        F.coalesce(
-            F.sum(F.when(F.col("kind") == DEVICE, x_log2_x(F.col("dev_count")) - x_log2_x(F.col("dev_count") - F.col("cnt")))),
-            F.lit(0.0),
-        ).alias("k_dev_adj"),
+        *[F.col(f"k_{n}") for n in ("lh_n", "lh_sum", "th_n", "th_sum", "br_n", "dt_n", "dev_n")],
+        "k_dev_adj",
     )
     moments = leave_one_out_moments(rows, hot)
     keys = moments.join(id_maps, ["customer_id", "transaction_id"], "left")
-    return HistoryIndex(rows=rows, customers=customers, keys=keys, devices=devices, places=places, hot=hot, config=config)
+    # Each table feeds several branches of a scoring plan (and every micro-batch of a
+    # stream), so it is written once and read back instead of being recomputed.
+    return HistoryIndex(
+        rows=stage(rows, "index-rows", spread=False),
+        customers=stage(customers, "index-customers", spread=False),
+        keys=stage(keys, "index-keys", spread=False),
+        devices=stage(devices, "index-devices", spread=False),
+        places=places,
+        hot=hot,
+        config=config,
+    )
 
 
 # ---------------------------------------------------------------- attaching profiles
@@ -358,14 +409,29 @@ def _loo_places(whole: Column, own: Column) -> Column:
 def attach_profiles(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     """Add leave-one-out profile columns to scored rows.
 
-    `targets` needs customer_id, transaction_id, device_id and location.  A row
-    whose (customer_id, transaction_id) occurs in the history is profiled
-    against the customer's other ids; any other row against all the customer's
-    rows; a row without customer_id against nothing.  Added columns (prefixed
-    `p_`): history_rows, amount moments, hour histograms, browser and device
-    type counts, located places, device counts and entropy terms.
+    `targets` needs customer_id, transaction_id, local_hour, ts, device_id,
+    browser_type, device_type and location.  A row whose (customer_id,
+    transaction_id) occurs in the history is profiled against the customer's
+    other ids; any other row against all the customer's rows; a row without
+    customer_id against nothing.
+
+    Every count is "customer total minus own id group", read with map lookups
+    for the row's own value, so no per-row map is rebuilt.  Added columns
+    (prefixed `p_`): history_rows, amount moments, hour counts and sums (local
+    hours when any history row has one, else timestamp hours), own-hour count,
+    browser, device-type and device counts with the own value's count, device
+    entropy terms, and the located history places.  The customer and id-group
+    hour histograms are kept as p_c_*/p_k_* for reports that need the whole
+    leave-one-out histogram.
     """
-    t = targets.withColumn("_dev", present_text("device_id"))
+    t = targets.withColumns(
+        {
+            "_dev": present_text("device_id"),
+            "_br": present_text("browser_type"),
+            "_dt": present_text("device_type"),
+            "_hour": F.coalesce(F.col("local_hour"), F.hour("ts")),
+        }
+    )
     cust = index.customers.select([F.col(c).alias(f"c_{c}") if c != "customer_id" else F.col(c) for c in index.customers.columns])
     t = t.join(cust, "customer_id", "left")
     t = t.join(index.keys, ["customer_id", "transaction_id"], "left")
@@ -375,38 +441,64 @@ def attach_profiles(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     t = t.join(places, "location", "left")
 
     zero = F.lit(0).cast("long")
+
+    def z(c: str) -> Column:
+        return F.coalesce(F.col(c), zero)
+
+    def own(whole: str, group: str, key: Column) -> Column:
+        """Count of `key` in the customer's histogram minus its count in the own id group."""
+        return F.coalesce(F.try_element_at(F.col(whole), key), zero) - F.coalesce(F.try_element_at(F.col(group), key), zero)
+
     matched = F.col("k_rows").isNotNull()
     whole = F.struct(
-        F.coalesce(F.col("c_amt_n"), zero).alias("n"),
+        z("c_amt_n").alias("n"),
         F.col("c_amt_mean").alias("mean"),
         F.col("c_amt_m2").alias("m2"),
         F.col("c_amt_min").alias("lo"),
         F.col("c_amt_max").alias("hi"),
     )
     mom = F.when(matched, F.col("loo")).otherwise(whole)
-    k_dev_counts = F.coalesce(F.col("k_dev_counts"), F.create_map().cast(_STR_MAP))
-    own_in_group = F.coalesce(F.element_at(k_dev_counts, F.col("_dev")), zero)
-
-    out = t.select(
+    lh_n = z("c_lh_n") - z("k_lh_n")
+    use_local = lh_n > 0
+    own_hour = F.when(
+        use_local, own("c_lh_counts", "k_lh_counts", F.col("_hour"))
+    ).otherwise(own("c_th_counts", "k_th_counts", F.col("_hour")))
+    own_in_group = F.coalesce(F.try_element_at(F.col("k_dev_counts"), F.col("_dev")), zero)
+
+    return t.select(
         *targets.columns,
-        (F.coalesce(F.col("c_rows"), zero) - F.coalesce(F.col("k_rows"), zero)).alias("p_history_rows"),
+        (z("c_rows") - z("k_rows")).alias("p_history_rows"),
         mom.getField("n").alias("p_amt_n"),
         mom.getField("mean").alias("p_amt_mean"),
         mom.getField("m2").alias("p_amt_m2"),
         mom.getField("lo").alias("p_amt_min"),
         mom.getField("hi").alias("p_amt_max"),
-        _loo_counts(F.col("c_lh_counts"), F.col("k_lh_counts"), _INT_MAP).alias("p_lh_counts"),
-        _loo_counts(F.col("c_th_counts"), F.col("k_th_counts"), _INT_MAP).alias("p_th_counts"),
-        _loo_counts(F.col("c_br_counts"), F.col("k_br_counts"), _STR_MAP).alias("p_br_counts"),
-        _loo_counts(F.col("c_dt_counts"), F.col("k_dt_counts"), _STR_MAP).alias("p_dt_counts"),
+        use_local.alias("p_use_local"),
+        F.when(use_local, lh_n).otherwise(z("c_th_n") - z("k_th_n")).alias("p_hour_rows"),
+        F.when(use_local, z("c_lh_sum") - z("k_lh_sum")).otherwise(z("c_th_sum") - z("k_th_sum")).alias("p_hour_sum"),
+        F.when(F.col("_hour").isNotNull(), own_hour).alias("p_same_hour"),
+        (z("c_br_n") - z("k_br_n")).alias("p_br_n"),
+        F.when(F.col("_br").isNotNull(), own("c_br_counts", "k_br_counts", F.col("_br"))).alias("p_same_br"),
+        (z("c_dt_n") - z("k_dt_n")).alias("p_dt_n"),
+        F.when(F.col("_dt").isNotNull(), own("c_dt_counts", "k_dt_counts", F.col("_dt"))).alias("p_same_dt"),
         _loo_places(F.col("c_place_counts"), F.col("k_place_counts")).alias("p_places"),
-        (F.coalesce(F.col("c_dev_n"), zero) - _map_sum(k_dev_counts)).alias("p_dev_n"),
-        F.when(F.col("_dev").isNotNull(), F.coalesce(F.col("c_own_dev"), zero) - own_in_group).alias("p_same_dev"),
+        (z("c_dev_n") - z("k_dev_n")).alias("p_dev_n"),
+        F.when(F.col("_dev").isNotNull(), z("c_own_dev") - own_in_group).alias("p_same_dev"),
         (F.coalesce(F.col("c_dev_s"), F.lit(0.0)) - F.coalesce(F.col("k_dev_adj"), F.lit(0.0))).alias("p_dev_s"),
+        F.col("c_lh_counts").alias("p_c_lh"),
+        F.col("k_lh_counts").alias("p_k_lh"),
+        F.col("c_th_counts").alias("p_c_th"),
+        F.col("k_th_counts").alias("p_k_th"),
         "own_lat",
         "own_lon",
     )
-    return out
+
+
+def loo_hour_counts(df: DataFrame) -> Column:
+    """The whole leave-one-out hour histogram of a profiled row (local hours if any, else timestamp hours)."""
+    local = _loo_counts(F.col("p_c_lh"), F.col("p_k_lh"), _INT_MAP)
+    stamp = _loo_counts(F.col("p_c_th"), F.col("p_k_th"), _INT_MAP)
+    return F.when(F.col("p_use_local"), local).otherwise(stamp)
 
 
 def hour_view(lh_counts: Column, th_counts: Column) -> Column:

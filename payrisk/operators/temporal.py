@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, EngineConfig
 from payrisk.functions.columns import round4
-from payrisk.operators.profiles import hist_total, hour_view, mean_of_hist, modes_of_hist
+from payrisk.operators.profiles import hist_total, loo_hour_counts, mean_of_hist, modes_of_hist
 
 
 def resolved_hour(local_hour: Column, ts: Column) -> Column:
@@ -21,8 +21,7 @@ def hour_source(local_hour: Column, ts: Column) -> Column:
 
 def with_hour_profile(df: DataFrame) -> DataFrame:
     """Histogram, arithmetic mean and modes of the history hours (local hours if any exist)."""
-    counts = hour_view(F.col("p_lh_counts"), F.col("p_th_counts"))
-    df = df.withColumn("hour_counts", counts)
+    df = df.withColumn("hour_counts", loo_hour_counts(df))
     return df.withColumns(
         {
             "hour_rows": hist_total(F.col("hour_counts")),
@@ -35,16 +34,18 @@ def with_hour_profile(df: DataFrame) -> DataFrame:
 def with_temporal(df: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Hour deviation, hour rarity and their blend (0.3 when the hour or the history hours are missing)."""
     s = config.signals
-    df = with_hour_profile(df).withColumn("hour", resolved_hour(F.col("local_hour"), F.col("ts")))
+    df = df.withColumns(
+        {
+            "hour": resolved_hour(F.col("local_hour"), F.col("ts")),
+            "hour_rows": F.col("p_hour_rows"),
+            "mean_hour": F.when(F.col("p_hour_rows") > 0, F.col("p_hour_sum").cast("double") / F.col("p_hour_rows")),
+        }
+    )
     hour = F.col("hour").cast("double")
     g = F.abs(hour - F.col("mean_hour"))
     distance = F.least(g, F.lit(24.0) - g)
     usable = F.col("hour").isNotNull() & (F.col("hour_rows") > 0)
-    freq = F.when(
-        usable,
-        F.coalesce(F.element_at(F.col("hour_counts"), F.col("hour")), F.lit(0).cast("long")).cast("double")
-        / F.col("hour_rows").cast("double"),
-    )
+    freq = F.when(usable, F.col("p_same_hour").cast("double") / F.col("hour_rows").cast("double"))
     df = df.withColumns(
         {
             "distance": distance,

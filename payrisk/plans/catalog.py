@@ -19,7 +19,7 @@ from payrisk.operators.decision import signal_contributions, with_explanation, r
 from payrisk.operators.evidence import with_evidence
 from payrisk.operators.overlay import apply_assessments as overlay_assessments
 from payrisk.operators.overlay import apply_verdicts as overlay_verdicts
-from payrisk.operators.profiles import build_index, hist_total, hour_view, mean_of_hist, modes_of_hist
+from payrisk.operators.profiles import build_index, hist_total, loo_hour_counts, mean_of_hist, modes_of_hist
 from payrisk.operators.skew import stage
 from payrisk.operators.temporal import hour_source, resolved_hour
 from payrisk.plans import requests as request_plans
@@ -116,8 +116,7 @@ def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     h = t.history()
     p = scoring.attach_profiles(h, build_index(h, t.locations()))
-    counts = hour_view(F.col("p_lh_counts"), F.col("p_th_counts"))
-    return p.select("transaction_id", counts.alias("hour_counts")).select(
+    return p.select("transaction_id", loo_hour_counts(p).alias("hour_counts")).select(
         "transaction_id",
         hist_total(F.col("hour_counts")).alias("hour_rows"),
         "hour_counts",

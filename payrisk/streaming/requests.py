@@ -9,8 +9,6 @@ each request ends up exactly once in the output.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,17 +57,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def materialize_index(index: HistoryIndex) -> HistoryIndex:
-    """Write the index tables once so every micro-batch reads stored profiles instead of recomputing them."""
-    return replace(
-        index,
-        rows=stage(index.rows, "index-rows", spread=False),
-        customers=stage(index.customers, "index-customers", spread=False),
-        keys=stage(index.keys, "index-keys", spread=False),
-        devices=stage(index.devices, "index-devices", spread=False),
-    )
-
-
 def start_validation_stream(spark: SparkSession, landing: str, accepted: str, quarantine: str, checkpoint: str):
     """Route valid requests to `accepted` and invalid ones (with errors) to `quarantine`."""
 
@@ -99,8 +86,7 @@ def start_scoring_stream(
     source: str = "stream",
 ):
     """Score full-route requests as they land; append scored rows, audit records and quarantine."""
-    index = materialize_index(index)
-
+    # The index tables are already stored once (see profiles.build_index) and are only read here.
     def handle(batch: DataFrame, batch_id: int) -> None:
         validated = validate_requests(batch).persist()
         validated.where(~F.col("valid")).select("request_id", "received_at", "route", "body", "errors").write.mode(
