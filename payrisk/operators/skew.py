@@ -15,6 +15,16 @@ from payrisk.config import SkewParams
 from payrisk.session import work_path
 
 
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Spread an input round-robin over the cluster's parallelism when it has fewer partitions.
+
+    A large input already has enough splits and is left as it is; a single big file
+    would otherwise run every per-row step of the plan in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def stage(df: DataFrame, name: str, spread: bool = True) -> DataFrame:
     """Write an intermediate table once as Parquet under the shared work folder and read it back.
 
@@ -24,9 +34,8 @@ def stage(df: DataFrame, name: str, spread: bool = True) -> DataFrame:
     round-robin first, so a single large file does not serialise the plan.
     """
     spark = df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    if spread and df.rdd.getNumPartitions() < parallelism:
-        df = df.repartition(parallelism)
+    if spread:
+        df = spread_partitions(df)
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from payrisk.operators.decision import rule_scorecard, with_explanation
 from payrisk.operators.evidence import with_evidence
 from payrisk.operators.overlay import apply_assessments
 from payrisk.operators.profiles import HistoryIndex, build_index
-from payrisk.operators.skew import stage
+from payrisk.operators.skew import spread_partitions, stage
 from payrisk.plans import scoring
 from payrisk.sources.audit import audit_records, write_audit
 from payrisk.sources.requests import as_transactions, expand_short_requests, validate_requests
@@ -49,7 +49,7 @@ def check_fraud_requests(
     The scored rows are written once to the work folder and read back, so the audit
     write and the returned table do not score twice.
     """
-    validated = validate_requests(requests)
+    validated = stage(validate_requests(spread_partitions(requests)), "validated-requests", spread=False)
     if quarantine_path:
         write_quarantine(validated, quarantine_path)
     index = index or build_index(history, locations, config)
@@ -72,7 +72,9 @@ def score_short_requests(
     A row cannot run when its time is missing, or, with `require_assessments`, when a
     dimension lacks a usable outside assessment.
     """
-    expanded = expand_short_requests(requests).where(F.col("valid"))
+    expanded = stage(
+        expand_short_requests(spread_partitions(requests)).where(F.col("valid")), "expanded-requests", spread=False
+    )
     index = build_index(history, locations, config)
     scored = scoring.score(as_transactions(expanded), index)
     error = F.col("ts").isNull()

@@ -95,41 +95,53 @@ EXPANDED_COLUMNS = (
 )
 
 
-def _parsed_field(v: Column, f: Field) -> tuple[Column, Column, Column]:
-    """(absent, ok, value) for one field of the parsed body."""
+def _extract(v: Column, f: Field) -> list[Column]:
+    """Per field, computed once: its JSON type name, its text, and its number when numeric."""
     path = f"$.{f.name}"
-    sub = F.try_variant_get(v, path, "variant")
-    typ = F.schema_of_variant(sub)
-    absent = sub.isNull() | (typ == "VOID")
-    as_string = F.try_variant_get(v, path, "string")
+    cols = [
+        F.schema_of_variant(F.try_variant_get(v, path, "variant")).alias(f"_t_{f.name}"),
+        F.try_variant_get(v, path, "string").alias(f"_s_{f.name}"),
+    ]
+    if f.kind != "str":
+        cols.append(F.try_variant_get(v, path, "double").alias(f"_d_{f.name}"))
+    if f.kind == "int":
+        cols.append(F.try_variant_get(v, path, "bigint").alias(f"_i_{f.name}"))
+    return cols
+
+
+def _parsed_field(f: Field) -> tuple[Column, Column, Column]:
+    """(absent, ok, value) for one field, from the extracted columns."""
+    typ = F.col(f"_t_{f.name}")
+    as_string = F.col(f"_s_{f.name}")
+    absent = typ.isNull() | (typ == "VOID")
     if f.kind == "str":
         value = F.when(typ == "STRING", as_string)
     elif f.kind == "float":
-        value = (
-            F.when(typ.rlike(_NUMERIC_TYPE), F.try_variant_get(v, path, "double"))
-            .when(typ == "STRING", parse_number(as_string))
-        )
+        value = F.when(typ.rlike(_NUMERIC_TYPE), F.col(f"_d_{f.name}")).when(typ == "STRING", parse_number(as_string))
     else:
-        d = F.try_variant_get(v, path, "double")
+        d = F.col(f"_d_{f.name}")
         text = strip_ws(as_string)
         wide = (
-            F.when(typ.rlike(_INTEGER_TYPE), F.try_variant_get(v, path, "bigint"))
+            F.when(typ.rlike(_INTEGER_TYPE), F.col(f"_i_{f.name}"))
             .when(typ.rlike(_NUMERIC_TYPE) & (d == F.floor(d)), F.floor(d).try_cast("bigint"))
             .when((typ == "STRING") & text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
         )
         value = F.when(wide.between(-(2**31), 2**31 - 1), wide.cast("int"))
-    ok = value.isNotNull()
-    return absent, ok, value
+    return absent, value.isNotNull(), value
 
 
 def _validate(requests: DataFrame, fields: tuple) -> DataFrame:
     v = F.try_parse_json(F.col("body"))
-    df = requests.withColumn("_v", v)
-    is_object = F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    parsed = requests.withColumn("_v", v)
+    extracted = parsed.select(
+        *requests.columns,
+        F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False)).alias("_object"),
+        *[c for f in fields for c in _extract(F.col("_v"), f)],
+    )
     errors = []
     values = {}
     for f in fields:
-        absent, ok, value = _parsed_field(F.col("_v"), f)
+        absent, ok, value = _parsed_field(f)
         if f.default is REQUIRED:
             errors.append(F.when(absent, F.lit(f"missing:{f.name}")))
         errors.append(F.when(~absent & ~ok, F.lit(f"type:{f.name}")))
@@ -137,10 +149,15 @@ def _validate(requests: DataFrame, fields: tuple) -> DataFrame:
             values[f.column] = F.when(~absent, value)
         else:
             values[f.column] = F.when(absent, F.lit(f.default)).otherwise(value)
-    errs = F.when(is_object, F.array_compact(F.array(*errors))).otherwise(F.array(F.lit("body")))
-    df = df.withColumn("errors", errs).withColumn("valid", F.size("errors") == 0)
-    df = df.withColumns({c: F.when(F.col("valid"), val) for c, val in values.items()})
-    return df.drop("_v")
+    errs = F.when(F.col("_object"), F.array_compact(F.array(*errors))).otherwise(F.array(F.lit("body")))
+    # Errors and the validity flag are columns of their own, so each is evaluated once per row.
+    checked = extracted.withColumn("errors", errs).withColumn("valid", F.size("errors") == 0)
+    return checked.select(
+        *requests.columns,
+        "errors",
+        "valid",
+        *[F.when(F.col("valid"), val).alias(c) for c, val in values.items()],
+    )
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
