@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
-from payrisk.plans import catalog, scoring_sql
+from payrisk.plans import catalog, feeds_sql, scoring_sql
 from payrisk.sources import history_sql
 
 CASES = {
@@ -20,6 +20,18 @@ CASES = {
     "device_rarity": (catalog.device_rarity, scoring_sql.DEVICE_RARITY_SQL),
     "device_novelty": (catalog.device_novelty, scoring_sql.DEVICE_NOVELTY_SQL),
     "risk_summary": (catalog.risk_summary, scoring_sql.RISK_SUMMARY_SQL),
+    "label_fraud": (catalog.label_fraud, feeds_sql.LABEL_FRAUD_SQL),
+    "fraud_cohort": (catalog.fraud_cohort, feeds_sql.FRAUD_COHORT_SQL),
+    "assemble_event_time": (catalog.assemble_event_time, feeds_sql.ASSEMBLE_EVENT_TIME_SQL),
+    "decode_categories": (catalog.decode_categories, feeds_sql.DECODE_CATEGORIES_SQL),
+    "rekey_by_city": (catalog.rekey_by_city, feeds_sql.REKEY_BY_CITY_SQL),
+    "top_fraud": (catalog.top_fraud, feeds_sql.TOP_FRAUD_SQL),
+    "label_distribution": (catalog.label_distribution, feeds_sql.LABEL_DISTRIBUTION_SQL),
+    "merchant_statistics": (catalog.merchant_statistics, feeds_sql.MERCHANT_STATISTICS_SQL),
+    "cvv_signal": (catalog.cvv_signal, feeds_sql.CVV_SIGNAL_SQL),
+    "account_age_signal": (catalog.account_age_signal, feeds_sql.ACCOUNT_AGE_SIGNAL_SQL),
+    "rejects_signal": (catalog.rejects_signal, feeds_sql.REJECTS_SIGNAL_SQL),
+    "resolve_hour": (catalog.resolve_hour, feeds_sql.RESOLVE_HOUR_SQL),
 }
 
 
