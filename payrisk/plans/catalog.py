@@ -125,6 +125,12 @@ def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from payrisk.operators.first_use import device_profile as first_use
+
+    return first_use(Tables(spark, data_dir).history())
+
+
 def build_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.build_customer_profiles(Tables(spark, data_dir).history(), work_path(spark, "customer-profiles"))
 
