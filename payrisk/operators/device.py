@@ -1,7 +1,6 @@
 """Device signals: novelty (softened by entropy), rarity, proxy, browser and device-type consistency.
 
-The reference names these checks but not their formulas; the formulas here are
-this engine's own, each parameterised in config.SignalParams.
+The formulas are this engine's own, each parameterised in config.SignalParams.
 """
 
 from __future__ import annotations

@@ -1,7 +1,6 @@
 """Geographic signals: distance from known places, travel speed, country disagreement.
 
-The reference names these checks but not their formulas; the formulas here are
-this engine's own, each parameterised in config.SignalParams.  Places are
+The formulas are this engine's own, each parameterised in config.SignalParams.  Places are
 matched exactly against a caller-supplied (location, lat, lon) table.
 
 Travel speed needs the customer's previous located transaction, an as-of
