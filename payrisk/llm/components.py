@@ -1,0 +1,43 @@
+"""Connected components of a link table, by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from payrisk.llm.storage import save
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(id, component_id) for every id in `links` (columns a, b): the smallest id reachable.
+
+    Each round maps every vertex to the smallest id among itself and its neighbours and
+    replaces the links by links between those. Vertices with many links are
+    pre-aggregated, so no task gathers a neighbourhood. The smallest vertex of a component
+    is never mapped away, so it is the one that remains. Links with a null end and links of
+    a vertex to itself join nothing; repeated links count once; no links give no rows.
+    """
+    links = save(links.where("a <> b").select("a", "b").distinct(), "links")
+    steps = []
+    while not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step = save(
+            both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b")).select("id", F.least("id", "b").alias("to")),
+            "contraction",
+        )
+        steps.append(step)
+        left, right = (step.select(F.col("id").alias(c), F.col("to").alias(f"{c}_to")) for c in "ab")
+        links = save(
+            links.join(left, "a").join(right, "b").where("a_to <> b_to")
+            .select(F.least("a_to", "b_to").alias("a"), F.greatest("a_to", "b_to").alias("b")).distinct(),
+            "links",
+        )
+    if not steps:
+        return links.select(F.col("a").alias("id"), F.col("b").alias("component_id"))
+    found = steps[0].withColumnRenamed("to", "component_id")
+    for step in steps[1:]:
+        found = (
+            found.join(step.select(F.col("id").alias("component_id"), "to"), "component_id", "left")
+            .select("id", F.coalesce("to", "component_id").alias("component_id"))
+        )
+    return found
