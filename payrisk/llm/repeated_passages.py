@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.storage import save, unused
+from payrisk.llm.storage import discard, save, unused
 from payrisk.llm.words import text_groups, window_hashes, words_of
 
-#: A document's word hashes (unsigned 64 bits) and their word positions (32 bits), as little-endian bytes.
-_PARTS = "doc_id long, words binary, positions binary"
+#: Word hashes of a document's runs of words (unsigned 64 bits), and position and length of each run (32 bits), little-endian.
+_PARTS = "doc_id long, words binary, runs binary"
 _HASHED = "doc_id long, position int, hash long"
 
 
@@ -77,9 +78,10 @@ def _hashed_texts(docs: DataFrame, window: int, length: int) -> DataFrame:
 def _read_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, position, hash) of every word of a batch of document parts."""
     words = [np.frombuffer(x.as_py(), "<u8") for x in batch.column("words")]
-    positions = [np.frombuffer(x.as_py(), "<i4") for x in batch.column("positions")]
-    owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    return owner, np.concatenate(positions).astype(np.int64), np.concatenate(words).astype(np.uint64)
+    runs = np.concatenate([np.frombuffer(x.as_py(), "<i4").reshape(-1, 2) for x in batch.column("runs")]).astype(np.int64)
+    begins = np.cumsum(runs[:, 1]) - runs[:, 1]
+    positions = np.repeat(runs[:, 0] - begins, runs[:, 1]) + np.arange(runs[:, 1].sum())
+    return np.repeat(np.arange(len(words)), [len(w) for w in words]), positions, np.concatenate(words).astype(np.uint64)
 
 
 def _hashed_parts(parts: DataFrame, window: int, length: int) -> DataFrame:
@@ -95,6 +97,12 @@ def _hashed_parts(parts: DataFrame, window: int, length: int) -> DataFrame:
     return parts.mapInArrow(run, _HASHED)
 
 
+def _runs(positions: np.ndarray) -> np.ndarray:
+    """(first position, length) of each run of consecutive positions."""
+    begins = np.flatnonzero(np.diff(positions, prepend=-2) != 1)
+    return np.stack([positions[begins], np.diff(begins, append=len(positions))], axis=1)
+
+
 def _surviving(batch_ids, owner, positions, words, live, window, length) -> pa.RecordBatch:
     """The words of those windows whose anchor is among the live positions, by document."""
     windows = _windows(owner, positions, window)
@@ -112,9 +120,9 @@ def _surviving(batch_ids, owner, positions, words, live, window, length) -> pa.R
         [
             batch_ids.take(pa.array(rows)),
             pa.array([words[p].astype("<u8").tobytes() for p in pieces], pa.binary()),
-            pa.array([positions[p].astype("<i4").tobytes() for p in pieces], pa.binary()),
+            pa.array([_runs(positions[p]).astype("<i4").tobytes() for p in pieces], pa.binary()),
         ],
-        names=["doc_id", "words", "positions"],
+        names=["doc_id", "words", "runs"],
     )
 
 
@@ -154,23 +162,32 @@ def _repeated(hashed: DataFrame) -> DataFrame:
     return _by_document(hashed.join(seen, "hash"))
 
 
-def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5) -> DataFrame:
+def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns: int = 4) -> DataFrame:
     """(doc_id, live): the positions at which a window starts whose words also start earlier.
 
     Earlier means a smaller doc_id, or the same document and an earlier position. Windows
     are first told apart by `shortest` of their words. Only those repeated at one length are
     looked at with twice that length, until the whole window is compared. At each shorter
     length a window is represented by the part with the least hash, which equal windows
-    choose alike, so no repetition is lost.
+    choose alike, so no repetition is lost. Whole windows are compared in `turns` slices of
+    their hashes, which divides the disk space that their shuffle takes.
     """
     length = min(shortest, window)
     hashed = save(_hashed_texts(docs, window, length), "short-windows")
-    live = _repeated(hashed)
-    parts = save(_parts_of_texts(docs.select("doc_id", F.col("text").cast("binary")).join(live.hint("shuffle_hash"), "doc_id"), window, length), "repeated-parts")
+    live = save(_repeated(hashed), "repeated-short-windows")
+    discard(hashed)
+    texts = docs.select("doc_id", F.col("text").cast("binary"))
+    parts = save(_parts_of_texts(texts.join(live.hint("shuffle_hash"), "doc_id"), window, length), "repeated-parts")
+    discard(live)
     while 2 * length < window:
         length *= 2
         hashed = save(_hashed_parts(parts, window, length), "longer-windows")
-        parts = save(_parts_of_parts(parts.join(_repeated(hashed), "doc_id"), window, length), "repeated-parts")
+        live = save(_repeated(hashed), "repeated-longer-windows")
+        discard(hashed)
+        fewer = save(_parts_of_parts(parts.join(live, "doc_id"), window, length), "repeated-parts")
+        discard(live)
+        discard(parts)
+        parts = fewer
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,9 +200,17 @@ def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5) -> Da
                 yield found.append_column("again", pa.array(~new))
 
     whole = save(parts.mapInArrow(compared, _HASHED + ", again boolean"), "whole-windows")
-    first = whole.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    elsewhere = whole.where("not again").join(first, "hash").where("doc_id > first_id").select("doc_id", "position")
-    return _by_document(elsewhere.unionByName(whole.where("again").select("doc_id", "position")))
+    discard(parts)
+    later = [whole.where("again").select("doc_id", "position")]
+    for turn in range(turns):
+        own = whole.where(F.pmod("hash", F.lit(turns)) == turn)
+        first = own.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+        elsewhere = own.where("not again").join(first.select("hash", "first_id"), "hash").where("doc_id > first_id")
+        later.append(save(elsewhere.select("doc_id", "position"), "later-windows"))
+    found = save(_by_document(reduce(DataFrame.unionByName, later)), "later-positions")
+    for table in (whole, *later[1:]):
+        discard(table)
+    return found
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20, shortest: int = 5) -> DataFrame:

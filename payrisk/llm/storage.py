@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from payrisk.session import work_path
 
+#: Folders that `save` has made in this process, by the table that it returned.
+_made: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def save(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet to the shared work folder and read it back.
@@ -18,7 +23,16 @@ def save(df: DataFrame, name: str) -> DataFrame:
     path = work_path(spark, name)
     df.write.parquet(path)
     spark.sparkContext._jvm.System.gc()
-    return spark.read.parquet(path)
+    saved = spark.read.parquet(path)
+    _made[saved] = path
+    return saved
+
+
+def discard(saved: DataFrame) -> None:
+    """Delete the files of a table that `save` returned, once nothing will read it any more."""
+    context = saved.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_made.pop(saved))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def unused(name: str, columns: list[str]) -> str:
