@@ -157,9 +157,15 @@ def _by_document(rows: DataFrame) -> DataFrame:
 
 
 def _repeated(hashed: DataFrame) -> DataFrame:
-    """The positions by document of those hashes that occur more than once."""
-    seen = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash")
-    return _by_document(hashed.join(seen, "hash"))
+    """The positions by document of those hashes that occur more than once, saved.
+
+    The repeated hashes are written before the join: so it has a shuffle of its own, in which
+    Spark splits the partition of a very frequent hash.
+    """
+    seen = save(hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).where("times > 1").select("hash"), "repeated-hashes")
+    live = save(_by_document(hashed.join(seen, "hash")), "live-positions")
+    discard(seen)
+    return live
 
 
 def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns: int = 4) -> DataFrame:
@@ -174,7 +180,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns
     """
     length = min(shortest, window)
     hashed = save(_hashed_texts(docs, window, length), "short-windows")
-    live = save(_repeated(hashed), "repeated-short-windows")
+    live = _repeated(hashed)
     discard(hashed)
     texts = docs.select("doc_id", F.col("text").cast("binary"))
     parts = save(_parts_of_texts(texts.join(live.hint("shuffle_hash"), "doc_id"), window, length), "repeated-parts")
@@ -182,7 +188,7 @@ def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns
     while 2 * length < window:
         length *= 2
         hashed = save(_hashed_parts(parts, window, length), "longer-windows")
-        live = save(_repeated(hashed), "repeated-longer-windows")
+        live = _repeated(hashed)
         discard(hashed)
         fewer = save(_parts_of_parts(parts.join(live, "doc_id"), window, length), "repeated-parts")
         discard(live)
@@ -205,8 +211,10 @@ def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns
     for turn in range(turns):
         own = whole.where(F.pmod("hash", F.lit(turns)) == turn)
         first = own.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-        elsewhere = own.where("not again").join(first.select("hash", "first_id"), "hash").where("doc_id > first_id")
+        first = save(first.select("hash", "first_id"), "first-windows")
+        elsewhere = own.where("not again").join(first, "hash").where("doc_id > first_id")
         later.append(save(elsewhere.select("doc_id", "position"), "later-windows"))
+        discard(first)
     found = save(_by_document(reduce(DataFrame.unionByName, later)), "later-positions")
     for table in (whole, *later[1:]):
         discard(table)
