@@ -135,7 +135,7 @@ def identify_language(
     told = scored.where("letters > 0")
     overall = told.agg(*(F.avg(c).alias(c) for c in texts_of)).first()
     hosts = told.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("seen"), *(F.sum(c).alias(f"host_{c}") for c in texts_of))
-    joined = scored.join(hosts, "host", "left")
+    joined = scored.join(save(hosts, "language-hosts"), "host", "left")
     odds = []
     for language, column in zip(model.languages, texts_of):
         shrunk = (F.col(f"host_{column}") - F.col(column) + host_weight * (overall[column] or 0.0)) / (F.col("seen") - 1 + host_weight)
