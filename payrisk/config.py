@@ -95,13 +95,12 @@ class SkewParams:
     """How hot customers are split.
 
     A customer with more than `rows_per_split` history rows is spread over
-    ceil(rows / rows_per_split) buckets (at most `max_splits`), so no single
+    ceil(rows / rows_per_split) buckets, so no single
     task holds a whole hot customer in a window.  The hot-customer list is
     broadcast only when it has at most `max_broadcast_keys` rows.
     """
 
     rows_per_split: int = 2_000_000
-    max_splits: int = 512
     max_broadcast_keys: int = 200_000
 
 

@@ -74,6 +74,16 @@ def parse_request_ts(c: str | Column) -> Column:
     )
 
 
+def parse_one_json(text: Column) -> Column:
+    """The VARIANT of a text that holds exactly one JSON value, else null.
+
+    Spark's parser stops after the first value; as the only element of a list, anything
+    after it makes the text invalid or the list longer.
+    """
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def sigmoid(x: Column) -> Column:
     """1 / (1 + exp(-x)), exact 0 and 1 far in the tails instead of overflow."""
     return F.when(x < -700, F.lit(0.0)).when(x > 700, F.lit(1.0)).otherwise(
@@ -82,8 +92,12 @@ def sigmoid(x: Column) -> Column:
 
 
 def round4(x: Column) -> Column:
-    """Round to 4 decimal places, half up, in a form DuckDB reproduces exactly."""
-    return F.floor(x * F.lit(10000.0) + F.lit(0.5)) / F.lit(10000.0)
+    """Round to 4 decimal places, half up, in a form DuckDB reproduces exactly; non-finite values give null.
+
+    Values too large to have decimal places are kept as they are.
+    """
+    size = F.abs(x)
+    return F.when(size < 9e13, F.floor(x * F.lit(10000.0) + F.lit(0.5)) / F.lit(10000.0)).when(size < float("inf"), x)
 
 
 def is_missing_text(c: str | Column) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from payrisk.operators.skew import stage
 from payrisk.operators.feeds import CARD_SOURCE, conform_upi_feed, rekey_by_city
 
 PICK_COLUMNS = ("Transaction_ID", "Customer_ID", "amount", "Transaction_City")
@@ -36,17 +37,20 @@ def top_fraud_other_city(upi: DataFrame) -> DataFrame:
     return other.orderBy(F.col("amount").desc(), F.col("Transaction_ID").asc()).limit(1).select(*PICK_COLUMNS)
 
 
-def middle_legit_row(upi: DataFrame, buckets: int = 64) -> DataFrame:
+def middle_legit_row(upi: DataFrame, rows_per_range: int = 100_000) -> DataFrame:
     """The legitimate row at zero-based position floor(n / 2) in ascending Transaction_ID order.
 
-    Rows are counted per id range (range partitioning by id), the range holding the
-    position is found from the running counts, and only that range is numbered.
+    Rows are dealt into id ranges of about `rows_per_range` and stored with their range, so
+    that counting and numbering see the same ranges. The range holding the position is found
+    from the running counts, and only that one is numbered.
     """
     legit = upi.where(F.col("fraud") == 0).select(*PICK_COLUMNS)
-    ranged = legit.repartitionByRange(buckets, "Transaction_ID").withColumn("_b", F.spark_partition_id())
+    ranges = max(1, -(-legit.count() // rows_per_range))
+    ranged = legit.repartitionByRange(ranges, "Transaction_ID").withColumn("_b", F.spark_partition_id())
+    ranged = stage(ranged, "rows-by-range", spread=False)
     counts = ranged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"), F.min("Transaction_ID").alias("_lo"))
     w = Window.orderBy("_lo").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per range (at most `buckets`), so this global window is bounded.
+    # One row per range, so this global window is small.
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     middle = F.floor(counts.agg(F.sum("_n")).scalar() / 2)
     target = counts.where((middle >= F.col("_before")) & (middle < F.col("_before") + F.col("_n"))).select(

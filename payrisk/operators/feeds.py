@@ -68,7 +68,7 @@ def assemble_event_time(date: Column, time: Column) -> Column:
     """yyyyMMdd and unpadded HHmmss integers as TIMESTAMP_NTZ; impossible dates or times give null."""
     d = date.cast("long")
     t = time.cast("long")
-    valid_t = (t >= 0) & (t <= 235959)
+    valid_t = (t >= 0) & (t <= 235959) & (t % 100 < 60)
     return F.when(
         valid_t,
         F.try_make_timestamp_ntz(
@@ -163,7 +163,7 @@ def upi_event_time(date: Column, time: Column) -> Column:
     h12 = F.regexp_extract(time, _UPI_TIME, 1).try_cast("int")
     pm = F.regexp_extract(time, _UPI_TIME, 4) == "PM"
     hour = (h12 % 12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ok = date.rlike(_UPI_DATE) & time.rlike(_UPI_TIME) & (h12 >= 1) & (h12 <= 12)
+    ok = date.rlike(_UPI_DATE) & time.rlike(_UPI_TIME) & (h12 >= 1) & (h12 <= 12) & (F.regexp_extract(time, _UPI_TIME, 3).try_cast("int") < 60)
     return F.when(
         ok,
         F.try_make_timestamp_ntz(

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.functions.columns import parse_one_json
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS, Bands
 from payrisk.operators.decision import label
 
@@ -55,9 +56,6 @@ def apply_assessments(scored: DataFrame, assessments: DataFrame, bands: Bands =
     )
 
 
-# A reply holds one JSON object: with string literals blanked, an object with at most one nesting level.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
-_ONE_OBJECT = r"^\{[^{}]*(\{[^{}]*\}[^{}]*)*\}$"
 _VERDICT_SCHEMA = "decision string, action string, reasoning string"
 
 
@@ -68,12 +66,11 @@ def latest_replies(replies: DataFrame) -> DataFrame:
 def parse_verdict(reply: F.Column) -> F.Column:
     """The verdict in a reply (span from the first '{' to the last '}'), or null when unusable."""
     span = F.regexp_extract(reply, r"(?s)(\{.*\})", 1)
-    skeleton = F.regexp_replace(span, _STRING_LITERAL, '""')
     parsed = F.from_json(span, _VERDICT_SCHEMA, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
     complete = parsed.getField("decision").isNotNull() & parsed.getField("action").isNotNull() & parsed.getField(
         "reasoning"
     ).isNotNull()
-    return F.when((span != "") & skeleton.rlike(_ONE_OBJECT) & complete, parsed)
+    return F.when((span != "") & parse_one_json(span).isNotNull() & complete, parsed)
 
 
 def apply_verdicts(decided: DataFrame, replies: DataFrame) -> DataFrame:

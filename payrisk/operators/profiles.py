@@ -241,7 +241,7 @@ def leave_one_out_moments(rows: DataFrame, hot: DataFrame) -> DataFrame:
         F.min_by("suf", F.col("suf.r")).alias("suf"),
         F.count(F.lit(1)).alias("k_rows"),
     )
-    # Moments of every other bucket of a split customer (bounded: at most max_splits per customer).
+    # Moments of every other bucket of a split customer (one row per bucket).
     per_bucket = (
         hb.where(F.col("splits") > 1)
         .groupBy("customer_id", "bucket")

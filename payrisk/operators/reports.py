@@ -196,10 +196,10 @@ def device_reputation(history: DataFrame) -> DataFrame:
 
 
 def score_drift(scored: DataFrame) -> DataFrame:
-    """Weekly histogram of risk scores in ten bins and its total-variation change from the previous week."""
+    """Weekly histogram of risk scores in ten bins (the outer ones open) and its total-variation change from the previous week."""
     rows = scored.where(F.col("ts").isNotNull()).select(
         F.to_date(F.date_trunc("week", F.col("ts"))).alias("week_start"),
-        F.least(F.lit(9), F.floor(F.col("risk_score") / 10)).cast("int").alias("bin"),
+        F.greatest(F.lit(0), F.least(F.lit(9), F.floor(F.col("risk_score") / 10))).cast("int").alias("bin"),
     )
     counts = rows.groupBy("week_start", "bin").agg(F.count(F.lit(1)).alias("rows"))
     weeks = rows.groupBy("week_start").agg(F.count(F.lit(1)).alias("week_rows"))

@@ -55,10 +55,7 @@ def hot_customers(customer_rows: DataFrame, skew: SkewParams) -> DataFrame:
     """
     hot = customer_rows.where(F.col("rows") > F.lit(skew.rows_per_split)).select(
         "customer_id",
-        F.least(
-            F.lit(skew.max_splits),
-            F.ceil(F.col("rows") / F.lit(float(skew.rows_per_split))).cast("int"),
-        ).alias("splits"),
+        F.ceil(F.col("rows") / F.lit(float(skew.rows_per_split))).cast("int").alias("splits"),
     )
     return broadcast_if_small(hot, skew.max_broadcast_keys)
 

@@ -517,11 +517,9 @@ def backtest(spark, data_dir):
     t = Tables(spark, data_dir)
     h = t.history()
     sample = reports.backtest_sample(h, 3, 2)
-    decided = scoring.score(sample.withColumn("is_fraud", F.lit(None).cast("int")), build_index(h, t.locations()))
-    labelled = decided.select("customer_id", "transaction_id", "action").join(
-        sample.select("customer_id", "transaction_id", "is_fraud"), ["customer_id", "transaction_id"]
-    )
-    return reports.backtest_rollup(labelled)
+    hidden = sample.withColumns({"hidden_label": F.col("is_fraud"), "is_fraud": F.lit(None).cast("int")})
+    decided = scoring.score(hidden, build_index(h, t.locations()))
+    return reports.backtest_rollup(decided.select("action", F.col("hidden_label").alias("is_fraud")))
 
 
 def feed_quality_report(spark, data_dir):

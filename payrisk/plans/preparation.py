@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.operators import curate, feeds, reports
-from payrisk.sources.history import write_transactions
+from payrisk.sources.history import read_transactions, write_transactions
 
 
 def prepare_card_history(card: DataFrame, fraud: DataFrame, accounts: DataFrame, out_path: str, n_accounts: int = 20) -> DataFrame:
@@ -19,7 +19,7 @@ def prepare_card_history(card: DataFrame, fraud: DataFrame, accounts: DataFrame,
     write_transactions(prepared, out_path, fmt="csv")
     spark = card.sparkSession
     schema = ", ".join(f"{n} {t.simpleString()}" for n, t in S.CONFORMED)
-    back = spark.read.option("header", True).schema(schema).csv(out_path)
+    back = read_transactions(spark, out_path, schema)
     return back.orderBy(F.col("customer_id").asc(), F.col("ts").asc_nulls_last())
 
 
@@ -51,4 +51,4 @@ def curate_showcase_history(upi: DataFrame, card: DataFrame, fraud: DataFrame, a
     schema = ", ".join(
         f"{n} {'string' if n in ('is_proxy_ip', 'is_registered') else t.simpleString()}" for n, t in S.CANONICAL
     )
-    return spark.read.option("header", True).schema(schema).csv(out_path)
+    return read_transactions(spark, out_path, schema)

@@ -51,9 +51,6 @@ HISTORY_HEADER = (
 )
 HISTORY_TO_CANONICAL = dict(zip(HISTORY_HEADER, CANONICAL_NAMES))
 
-# Aliases accepted for the key columns besides the header names.
-KEY_ALIASES = {"transaction_id": "transactionId", "customer_id": "customerId", "device": "deviceId"}
-
 INT_COLUMNS = ("local_hour", "digital_item_count", "physical_item_count", "account_age", "recent_rejects", "is_fraud")
 BOOL_COLUMNS = ("is_proxy_ip", "is_registered", "is_showcase")
 

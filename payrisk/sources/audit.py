@@ -85,13 +85,20 @@ def audit_records(scored: DataFrame, source: str = "history") -> DataFrame:
     return null_non_finite(df)
 
 
+#: JSON that keeps null fields, so every record has the full shape, and microseconds.
+AUDIT_OPTIONS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
 def write_audit(records: DataFrame, path: str) -> None:
-    """Append records as JSON, keeping null fields so every record has the full shape."""
-    records.write.mode("append").option("ignoreNullFields", "false").json(path)
+    """Append records as JSON."""
+    records.write.mode("append").options(**AUDIT_OPTIONS).json(path)
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(AUDIT_SCHEMA).json(path)
+    return spark.read.schema(AUDIT_SCHEMA).options(**AUDIT_OPTIONS).json(path)
 
 
 def latest_audit_records(records: DataFrame) -> DataFrame:

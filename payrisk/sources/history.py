@@ -7,7 +7,6 @@ so extra columns are ignored and absent optional ones become typed nulls.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +22,16 @@ from payrisk.functions.columns import (
 )
 
 
+#: CSV that comes back as written: nulls, empty strings, outer white space, quotes, line breaks and microseconds.
+CSV_OPTIONS = {
+    "header": "true", "nullValue": "\\N", "emptyValue": '""', "escape": '"', "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether the path exists on its own file system; without a scheme, on the cluster's default one."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -39,10 +45,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
     if path.rstrip("/").lower().endswith(".csv"):
-        reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
-        # Without a schema every column is read as text, cast later by name.
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
-        return reader.csv(path)
+        return read_transactions(spark, path, schema)
     return spark.read.parquet(path)
 
 
@@ -93,6 +96,11 @@ def normalize_transactions(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def load_first_history(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The normalized history from the first table that exists, even if it has no rows."""
+    return normalize_transactions(read_history(spark, paths))
+
+
 def load_history(spark: SparkSession, path: str) -> DataFrame:
     """Read and normalize the labelled history at `path`."""
     return normalize_transactions(read_table(spark, path))
@@ -102,6 +110,12 @@ def write_transactions(df: DataFrame, path: str, fmt: str = "csv") -> None:
     """Overwrite a transaction table: CSV with a header (the exchange format) or Parquet."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
+
+
+def read_transactions(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A CSV table that `write_transactions` wrote, as it was; without a schema all columns are text."""
+    reader = spark.read.options(**(CSV_OPTIONS | {"emptyValue": "", "multiLine": "true"}))
+    return (reader.schema(schema) if schema else reader).csv(path)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.columns import INTEGER_PATTERN, parse_bool, parse_number, parse_request_ts, strip_ws
+from payrisk.functions.columns import parse_one_json, INTEGER_PATTERN, parse_bool, parse_number, parse_request_ts, strip_ws
 
 REQUIRED = object()
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -131,7 +131,7 @@ def _parsed_field(f: Field) -> tuple[Column, Column, Column]:
 
 
 def _validate(requests: DataFrame, fields: tuple) -> DataFrame:
-    v = F.try_parse_json(F.col("body"))
+    v = parse_one_json(F.col("body"))
     parsed = requests.withColumn("_v", v)
     extracted = parsed.select(
         *requests.columns,

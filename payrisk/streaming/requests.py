@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from payrisk.operators.profiles import HistoryIndex
 from payrisk.operators.skew import stage
 from payrisk.plans.requests import score_valid_requests
-from payrisk.sources.audit import audit_records
+from payrisk.sources.audit import AUDIT_OPTIONS, audit_records
 from payrisk.sources.requests import expand_short_requests, validate_requests
 
 REQUEST_SCHEMA = T.StructType([
@@ -38,19 +38,15 @@ def read_request_stream(spark: SparkSession, landing: str, files_per_batch: int
 
 
 def validate_any_route(requests: DataFrame) -> DataFrame:
-    """request_id, route, valid, errors for requests of every route; unknown routes are invalid."""
-    full = validate_requests(requests).select("request_id", "route", "valid", "errors", "customer_id", "amount", "ts")
-    short = expand_short_requests(requests).select("request_id", "route", "valid", "errors", "customer_id", "amount", "ts")
-    other = requests.where(~F.col("route").isin("check", "transaction") | F.col("route").isNull()).select(
-        "request_id",
-        "route",
-        F.lit(False).alias("valid"),
-        F.array(F.lit("route")).alias("errors"),
-        F.lit(None).cast("string").alias("customer_id"),
-        F.lit(None).cast("double").alias("amount"),
-        F.lit(None).cast("timestamp_ntz").alias("ts"),
+    """Requests of every route with `valid`, `errors` and their parsed fields; unknown routes are invalid."""
+    other = requests.where(~F.col("route").isin("check", "transaction") | F.col("route").isNull()).withColumns(
+        {"valid": F.lit(False), "errors": F.array(F.lit("route"))}
+    )
+    return (
+        validate_requests(requests)
+        .unionByName(expand_short_requests(requests), allowMissingColumns=True)
+        .unionByName(other, allowMissingColumns=True)
     )
-    return full.unionByName(short).unionByName(other)
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -58,12 +54,12 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 
 def start_validation_stream(spark: SparkSession, landing: str, accepted: str, quarantine: str, checkpoint: str):
-    """Route valid requests to `accepted` and invalid ones (with errors) to `quarantine`."""
+    """Route valid requests with their parsed fields to `accepted`, and others with body and errors to `quarantine`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = validate_any_route(batch).select("request_id", "route", "valid", "errors").persist()
-        v.where(F.col("valid")).write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
-        v.where(~F.col("valid")).write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
+        v = validate_any_route(batch).persist()
+        v.where(F.col("valid")).drop("body").write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
+        v.where(~F.col("valid")).select(*batch.columns, "valid", "errors").write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
         v.unpersist()
 
     return (
@@ -95,7 +91,7 @@ def start_scoring_stream(
         out = score_valid_requests(validated, index)
         out = stage(out, f"stream-batch-{batch_id}", spread=False)
         out.write.mode("overwrite").parquet(_batch_path(scored, batch_id))
-        audit_records(out, source).write.mode("overwrite").option("ignoreNullFields", "false").json(
+        audit_records(out, source).write.mode("overwrite").options(**AUDIT_OPTIONS).json(
             _batch_path(audit, batch_id)
         )
         validated.unpersist()
@@ -108,10 +104,3 @@ def start_scoring_stream(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(root)
