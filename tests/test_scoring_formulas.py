@@ -81,7 +81,7 @@ def test_split_hot_customers_give_the_same_scores(spark, data_root):
     cols = ["transaction_id", "customer_id", "p_history_rows", "z", "amount_risk", "temporal_risk",
             "travel_risk", "previous_transaction_id", "geo_risk", "device_risk", "composite_risk", "action"]
     plain = scoring.score(h, build_index(h, t.locations())).select(*cols)
-    split_cfg = EngineConfig(skew=SkewParams(rows_per_split=3, max_splits=16, max_broadcast_keys=100000))
+    split_cfg = EngineConfig(skew=SkewParams(rows_per_split=3, max_broadcast_keys=100000))
     split = scoring.score(h, build_index(h, t.locations(), split_cfg)).select(*cols)
     assert split.count() == plain.count()
     diff = plain.exceptAll(split).union(split.exceptAll(plain)).withColumn("z", F.round("z", 3))
