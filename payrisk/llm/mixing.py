@@ -139,7 +139,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65
 
 
 def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
-    """All documents, range-partitioned and sorted by their slot, so that written files follow the mixture."""
+    """All documents, range-partitioned and sorted by their slot, so that written files follow the mixture.
+
+    Rows that repeat a doc_id share a slot; those without a doc_id have none and come first.
+    """
     slot, place = (unused(c, docs.columns) for c in ("slot", "place"))
     order = mix(docs, **settings).select("doc_id", F.col("slot").alias(slot), F.col("place").alias(place)).dropDuplicates(["doc_id"])
-    return docs.join(order, "doc_id").repartitionByRange(slot, place).sortWithinPartitions(slot, place).select(docs.columns)
+    return docs.join(order, "doc_id", "left").repartitionByRange(slot, place, F.xxhash64("text")).sortWithinPartitions(slot, place).select(docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -70,7 +71,9 @@ def test_every_slot_is_within_a_block_of_the_targets(spark):
 
 def test_mixed_order_keeps_odd_rows(spark, documents):
     docs = documents.withColumn("slot", F.lit(1))
-    found = in_mixed_order(docs.unionByName(docs.limit(2)), block_chars=500, round_blocks=8)
+    nameless = docs.limit(2).withColumn("doc_id", F.lit(None).cast("long"))
+    given = docs.unionByName(docs.limit(2)).unionByName(nameless)
+    found = in_mixed_order(given, block_chars=500, round_blocks=8)
     assert found.columns == docs.columns
-    assert sorted(r.doc_id for r in found.collect()) == sorted(r.doc_id for r in [*docs.collect(), *docs.limit(2).collect()])
+    assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter((r.doc_id, r.text) for r in given.collect())
     assert mix(docs.where("false")).count() == 0
