@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from payrisk.config import DEFAULT_CONFIG, EngineConfig
 from payrisk.functions.columns import haversine_km, round4, sigmoid, strip_ws, weighted_mean_of_present
 from payrisk.operators.profiles import HistoryIndex
-from payrisk.operators.skew import broadcast_if_small
+from payrisk.operators.skew import broadcast_if_small, hot_customers
 
 
 def with_location_distance(df: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -97,19 +97,9 @@ def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     )
     both = hist.unionByName(queries)
 
-    # Time chunks for hot customers: equal slices of the customer's history time range.
-    span = (
-        index.rows.join(index.hot, "customer_id")
-        .groupBy("customer_id", "splits")
-        .agg(F.min("ts").alias("t0"), F.max("ts").alias("t1"))
-    )
-    span = broadcast_if_small(span, config.skew.max_broadcast_keys)
-    width = (_micros(F.col("t0"), F.col("t1")) + F.lit(1.0)) / F.col("splits")
-    chunk = F.least(
-        F.col("splits") - 1,
-        F.greatest(F.lit(0), F.floor(_micros(F.col("t0"), F.col("ts")) / width).cast("int")),
-    )
-    both = both.join(span, "customer_id", "left").withColumn("chunk", F.coalesce(chunk, F.lit(0)))
+    hot = hot_customers(both.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows")), config.skew)
+    split = not hot.isEmpty()
+    both = _with_time_chunks(both, hot, config) if split else both.withColumn("chunk", F.lit(0))
 
     part = Window.partitionBy("customer_id", "chunk").orderBy("ts", "transaction_id", "is_hist")
     before = part.rowsBetween(Window.unboundedPreceding, -1)
@@ -127,31 +117,55 @@ def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
         "mine", F.when(F.col("is_hist") == 1, _state(F.col("me"), F.col("r.p")))
     ).withColumn("inside", F.last("mine", ignorenulls=True).over(before))
 
-    # Carried-over state per chunk of a hot customer: merge of all earlier chunks' final states.
-    tails = (
-        w.where(F.col("is_hist") == 1)
-        .groupBy("customer_id", "chunk")
-        .agg(F.max_by("mine", F.struct("ts", "transaction_id")).alias("tail"))
-    )
     null_state = _state(
         F.lit(None).cast("struct<ts:timestamp_ntz,id:string,lat:double,lon:double>"),
         F.lit(None).cast("struct<ts:timestamp_ntz,id:string,lat:double,lon:double>"),
     )
-    carried = (
-        tails.join(span.select("customer_id", "splits"), "customer_id")
-        .groupBy("customer_id", "splits")
+    queries = w.where(F.col("is_hist") == 0)
+    incoming = null_state
+    if split:
+        queries = queries.join(_carried_states(w, hot, null_state), ["customer_id", "chunk"], "left")
+        incoming = F.coalesce(F.col("incoming"), null_state)
+    state = merge_travel_state(incoming, F.coalesce(F.col("inside"), null_state))
+    prev = F.when(state.getField("l1").getField("id") != F.col("transaction_id"), state.getField("l1")).otherwise(
+        state.getField("l2")
+    )
+    return queries.select("customer_id", "transaction_id", "ts", prev.alias("prev"))
+
+
+def _with_time_chunks(rows: DataFrame, hot: DataFrame, config: EngineConfig) -> DataFrame:
+    """`rows` with `chunk`: a hot customer's timeline cut at full hours into chunks of about `rows_per_split` rows."""
+    hour = F.floor(_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts")) / 3.6e9)
+    rows = rows.withColumn("hour", hour)
+    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.join(hot, "customer_id").groupBy("customer_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    chunks = hours.select("customer_id", "hour", F.floor(before / config.skew.rows_per_split).cast("int").alias("chunk"))
+    chunks = broadcast_if_small(chunks, config.skew.max_broadcast_keys)
+    return rows.join(chunks, ["customer_id", "hour"], "left").withColumn("chunk", F.coalesce("chunk", F.lit(0)))
+
+
+def _carried_states(w: DataFrame, hot: DataFrame, null_state: Column) -> DataFrame:
+    """(customer_id, chunk, incoming) of hot customers: the merged final states of all earlier chunks."""
+    tails = (
+        w.join(hot, "customer_id")
+        .groupBy("customer_id", "chunk")
+        .agg(F.max_by("mine", F.when(F.col("is_hist") == 1, F.struct("ts", "transaction_id"))).alias("tail"))
+    )
+    return (
+        tails.groupBy("customer_id")
         .agg(F.array_sort(F.collect_list(F.struct("chunk", "tail"))).alias("ts_"))
         .select(
             "customer_id",
             F.explode(
                 F.transform(
-                    F.sequence(F.lit(0), F.col("splits") - 1),
+                    F.transform("ts_", lambda x: x.getField("chunk")),
                     lambda c: F.struct(
                         c.alias("chunk"),
                         F.aggregate(
                             F.filter("ts_", lambda x: x.getField("chunk") < c),
                             null_state,
-                            lambda acc, x: merge_travel_state(acc, x.getField("tail")),
+                            lambda acc, x: merge_travel_state(acc, F.coalesce(x.getField("tail"), null_state)),
                         ).alias("incoming"),
                     ),
                 )
@@ -159,12 +173,6 @@ def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
         )
         .select("customer_id", F.col("c.chunk").alias("chunk"), F.col("c.incoming").alias("incoming"))
     )
-    q = w.where(F.col("is_hist") == 0).join(carried, ["customer_id", "chunk"], "left")
-    state = merge_travel_state(F.coalesce(F.col("incoming"), null_state), F.coalesce(F.col("inside"), null_state))
-    prev = F.when(state.getField("l1").getField("id") != F.col("transaction_id"), state.getField("l1")).otherwise(
-        state.getField("l2")
-    )
-    return q.select("customer_id", "transaction_id", "ts", prev.alias("prev"))
 
 
 def with_travel(df: DataFrame, index: HistoryIndex) -> DataFrame:

@@ -23,7 +23,9 @@ or incoming requests) by customer and id.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,11 @@ from payrisk.config import DEFAULT_CONFIG, EngineConfig
 from payrisk.functions.columns import present_text, x_log2_x
 from payrisk.operators.skew import broadcast_if_small, hot_customers, split_bucket, stage
 
-# Kinds of value counted per customer and per id group.
+# Kinds of value counted per customer and per id group, and the amount moments.
 LOCAL_HOUR, TS_HOUR, BROWSER, DEVICE_TYPE, PLACE, DEVICE = "L", "H", "B", "T", "G", "D"
+AMOUNT = "A"
+HOURS, DEVICES = (LOCAL_HOUR, TS_HOUR), (BROWSER, DEVICE_TYPE, DEVICE)
+ALL_KINDS = (AMOUNT, *HOURS, PLACE, *DEVICES)
 
 _PLACE_VALUE = T.StructType([
     T.StructField("cnt", T.LongType()),
@@ -47,15 +52,47 @@ _STR_MAP = "map<string,bigint>"
 
 @dataclass(frozen=True)
 class HistoryIndex:
-    """Per-customer and per-(customer, id) aggregates of one history table."""
+    """Per-customer and per-(customer, id) aggregates of one history table.
 
-    rows: DataFrame       # history rows with a customer, narrowed, with place coordinates
-    customers: DataFrame  # one row per customer_id
-    keys: DataFrame       # one row per (customer_id, transaction_id)
-    devices: DataFrame    # (customer_id, dev, dev_count)
+    Each table feeds several branches of a scoring plan (and every micro-batch of a stream).
+    So it is written when first asked for and read back from then on; a table that no asked
+    signal needs is never computed.
+    """
+
+    narrowed: DataFrame   # history rows with a customer, only the needed columns, with place coordinates
+    totals: DataFrame     # one row per customer_id: row count, amount moments, hour sums
     places: DataFrame     # (location, lat, lon), broadcast when small
-    hot: DataFrame        # (customer_id, splits)
     config: EngineConfig
+    kinds: Collection[str] = ALL_KINDS  # what is profiled; other kinds count as never seen
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The narrowed history rows."""
+        return stage(self.narrowed, "index-rows", spread=False)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """One row per customer_id: totals and histograms."""
+        return stage(_customer_histograms(self.totals, self._stacked), "index-customers", spread=False)
+
+    @cached_property
+    def devices(self) -> DataFrame:
+        """(customer_id, dev, dev_count)."""
+        return stage(_device_counts(self._stacked), "index-devices", spread=False)
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        """One row per (customer_id, transaction_id): leave-one-out moments and the id's own histograms."""
+        if AMOUNT in self.kinds:
+            groups = leave_one_out_moments(self.narrowed, hot_customers(self.totals.select("customer_id", "rows"), self.config.skew))
+        else:
+            groups = self.narrowed.groupBy("customer_id", "transaction_id").agg(F.count(F.lit(1)).alias("k_rows")).withColumn("loo", _empty_moment())
+        own = _id_histograms(self._stacked, self.devices)
+        return stage(groups.join(own, ["customer_id", "transaction_id"], "left"), "index-keys", spread=False)
+
+    @property
+    def _stacked(self) -> DataFrame:
+        return _stacked(self.narrowed, self.kinds)
 
 
 def prepare_places(locations: DataFrame, config: EngineConfig) -> DataFrame:
@@ -128,8 +165,8 @@ def _kind_sums(prefix: str) -> list[Column]:
     ]
 
 
-def _stacked(rows: DataFrame) -> DataFrame:
-    """One row per (row, kind) with a non-null value: the long form of every counted attribute."""
+def _stacked(rows: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """One row per (row, kind) with a non-null value: the long form of every counted attribute of these kinds."""
     null_i = F.lit(None).cast("int")
     null_s = F.lit(None).cast("string")
     null_d = F.lit(None).cast("double")
@@ -139,16 +176,19 @@ def _stacked(rows: DataFrame) -> DataFrame:
             F.lit(kind).alias("kind"), ival.alias("ival"), sval.alias("sval"), plat.alias("plat"), plon.alias("plon")
         )
 
-    entries = F.array(
-        entry(LOCAL_HOUR, F.col("local_hour"), null_s),
-        entry(TS_HOUR, F.col("ts_hour"), null_s),
-        entry(BROWSER, null_i, F.col("br")),
-        entry(DEVICE_TYPE, null_i, F.col("dt")),
-        entry(PLACE, null_i, F.when(F.col("lat").isNotNull(), F.col("location")), F.col("lat"), F.col("lon")),
-        entry(DEVICE, null_i, F.col("dev")),
-    )
+    entries = {
+        LOCAL_HOUR: entry(LOCAL_HOUR, F.col("local_hour"), null_s),
+        TS_HOUR: entry(TS_HOUR, F.col("ts_hour"), null_s),
+        BROWSER: entry(BROWSER, null_i, F.col("br")),
+        DEVICE_TYPE: entry(DEVICE_TYPE, null_i, F.col("dt")),
+        PLACE: entry(PLACE, null_i, F.when(F.col("lat").isNotNull(), F.col("location")), F.col("lat"), F.col("lon")),
+        DEVICE: entry(DEVICE, null_i, F.col("dev")),
+    }
+    counted = [e for kind, e in entries.items() if kind in kinds]
+    if not counted:
+        return rows.select("customer_id", "transaction_id", F.inline(F.array(entries[DEVICE]))).where(F.lit(False))
     return (
-        rows.select("customer_id", "transaction_id", F.inline(entries))
+        rows.select("customer_id", "transaction_id", F.inline(F.array(*counted)))
         .where(F.col("ival").isNotNull() | F.col("sval").isNotNull())
     )
 
@@ -286,15 +326,15 @@ def leave_one_out_moments(rows: DataFrame, hot: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- index
 
 
-def build_index(history: DataFrame, locations: DataFrame | None = None, config: EngineConfig = DEFAULT_CONFIG) -> HistoryIndex:
-    """Aggregate a normalized history into the tables that leave-one-out profiles are read from."""
-    spark = history.sparkSession
+def build_index(
+    history: DataFrame, locations: DataFrame | None = None, config: EngineConfig = DEFAULT_CONFIG, kinds: Collection[str] = ALL_KINDS,
+) -> HistoryIndex:
+    """The tables that leave-one-out profiles of a normalized history are read from, for these kinds of value."""
     if locations is None:
-        locations = spark.createDataFrame([], "location string, lat double, lon double")
+        locations = history.sparkSession.createDataFrame([], "location string, lat double, lon double")
     places = prepare_places(locations, config)
     rows = _history_rows(history, places)
-
-    base = rows.groupBy("customer_id").agg(
+    totals = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("amount").alias("amt_n"),
         F.avg("amount").alias("amt_mean"),
@@ -309,17 +349,22 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
         F.count("br").alias("br_n"),
         F.count("dt").alias("dt_n"),
     )
-    base = stage(base, "index-base", spread=False)
-    hot = hot_customers(base.select("customer_id", "rows"), config.skew)
+    return HistoryIndex(rows, totals, places, config, frozenset(kinds))
 
-    stacked = _stacked(rows)
-    cust_vals = stacked.groupBy("customer_id", "kind", "ival", "sval", "plat", "plon").agg(F.count(F.lit(1)).alias("cnt"))
-    devices = cust_vals.where(F.col("kind") == DEVICE).select(
-        "customer_id", F.col("sval").alias("dev"), F.col("cnt").alias("dev_count")
-    )
-    # Devices stay a (customer, device) table: a customer's device set is unbounded, the
-    # other kinds are small vocabularies (hours, browsers, device types, known places).
-    cust_maps = cust_vals.groupBy("customer_id").agg(
+
+def _value_counts(stacked: DataFrame, *keys: str) -> DataFrame:
+    return stacked.groupBy(*keys, "kind", "ival", "sval", "plat", "plon").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def _device_counts(stacked: DataFrame) -> DataFrame:
+    """Devices stay a (customer, device) table: a customer's device set is unbounded."""
+    devices = stacked.where(F.col("kind") == DEVICE)
+    return devices.groupBy("customer_id", F.col("sval").alias("dev")).agg(F.count(F.lit(1)).alias("dev_count"))
+
+
+def _customer_histograms(totals: DataFrame, stacked: DataFrame) -> DataFrame:
+    """`totals` with a map per small vocabulary (hours, browsers, device types, known places) and the device entropy sum."""
+    maps = _value_counts(stacked, "customer_id").groupBy("customer_id").agg(
         _entries(F.col("kind") != DEVICE),
         F.coalesce(F.sum(F.when(F.col("kind") == DEVICE, x_log2_x(F.col("cnt")))), F.lit(0.0)).alias("dev_s"),
     ).select(
@@ -331,16 +376,15 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
         _place_map().alias("place_counts"),
         "dev_s",
     )
-    customers = base.join(cust_maps, "customer_id", "left")
+    return totals.join(maps, "customer_id", "left")
 
-    id_vals = stacked.groupBy("customer_id", "transaction_id", "kind", "ival", "sval", "plat", "plon").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    id_dev = id_vals.where(F.col("kind") == DEVICE).join(
-        devices.withColumnRenamed("dev", "sval"), ["customer_id", "sval"], "left"
-    )
-    id_other = id_vals.where(F.col("kind") != DEVICE).withColumn("dev_count", F.lit(None).cast("long"))
-    id_maps = id_other.unionByName(id_dev).groupBy("customer_id", "transaction_id").agg(
+
+def _id_histograms(stacked: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per (customer_id, transaction_id): the counts that its rows add to the customer's."""
+    counts = _value_counts(stacked, "customer_id", "transaction_id")
+    with_device = counts.where(F.col("kind") == DEVICE).join(devices.withColumnRenamed("dev", "sval"), ["customer_id", "sval"], "left")
+    others = counts.where(F.col("kind") != DEVICE).withColumn("dev_count", F.lit(None).cast("long"))
+    return others.unionByName(with_device).groupBy("customer_id", "transaction_id").agg(
         _entries(F.lit(True)),
         *_kind_sums("k_"),
         F.coalesce(
@@ -359,19 +403,6 @@ def build_index(history: DataFrame, locations: DataFrame | None = None, config:
         *[F.col(f"k_{n}") for n in ("lh_n", "lh_sum", "th_n", "th_sum", "br_n", "dt_n", "dev_n")],
         "k_dev_adj",
     )
-    moments = leave_one_out_moments(rows, hot)
-    keys = moments.join(id_maps, ["customer_id", "transaction_id"], "left")
-    # Each table feeds several branches of a scoring plan (and every micro-batch of a
-    # stream), so it is written once and read back instead of being recomputed.
-    return HistoryIndex(
-        rows=stage(rows, "index-rows", spread=False),
-        customers=stage(customers, "index-customers", spread=False),
-        keys=stage(keys, "index-keys", spread=False),
-        devices=stage(devices, "index-devices", spread=False),
-        places=places,
-        hot=hot,
-        config=config,
-    )
 
 
 # ---------------------------------------------------------------- attaching profiles
@@ -406,6 +437,12 @@ def _loo_places(whole: Column, own: Column) -> Column:
     return F.map_filter(diff, lambda _k, v: v.getField("cnt") > 0)
 
 
+def with_own_place(targets: DataFrame, index: HistoryIndex) -> DataFrame:
+    """`targets` with own_lat and own_lon: where its `location` is, if known."""
+    places = index.places.select("location", F.col("lat").alias("own_lat"), F.col("lon").alias("own_lon"))
+    return targets.join(places, "location", "left")
+
+
 def attach_profiles(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     """Add leave-one-out profile columns to scored rows.
 
@@ -436,9 +473,7 @@ def attach_profiles(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     t = t.join(cust, "customer_id", "left")
     t = t.join(index.keys, ["customer_id", "transaction_id"], "left")
     devs = index.devices.select("customer_id", F.col("dev").alias("_dev"), F.col("dev_count").alias("c_own_dev"))
-    t = t.join(devs, ["customer_id", "_dev"], "left")
-    places = index.places.select(F.col("location"), F.col("lat").alias("own_lat"), F.col("lon").alias("own_lon"))
-    t = t.join(places, "location", "left")
+    t = with_own_place(t.join(devs, ["customer_id", "_dev"], "left"), index)
 
     zero = F.lit(0).cast("long")
 

@@ -9,19 +9,27 @@ write under the session's shared work folder (`spark.checkpoint.dir`).
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS
 from payrisk.functions.finite import null_non_finite
 from payrisk.operators import curate, feeds, reports, velocity
+from payrisk.operators.behavioral import amount_mean, amount_sd, with_behavioral
 from payrisk.operators.decision import signal_contributions, with_explanation, rule_scorecard as scorecard
+from payrisk.operators.device import with_device
 from payrisk.operators.evidence import with_evidence
 from payrisk.operators.overlay import apply_assessments as overlay_assessments
 from payrisk.operators.overlay import apply_verdicts as overlay_verdicts
-from payrisk.operators.profiles import build_index, hist_total, loo_hour_counts, mean_of_hist, modes_of_hist
+from payrisk.operators.geo import with_geo, with_location_distance, with_travel
+from payrisk.operators.profiles import (
+    AMOUNT, BROWSER, DEVICE_TYPE, DEVICES, HOURS, PLACE,
+    attach_profiles, build_index, hist_total, loo_hour_counts, mean_of_hist, modes_of_hist, with_own_place,
+)
 from payrisk.operators.skew import stage
-from payrisk.operators.temporal import hour_source, resolved_hour
+from payrisk.operators.temporal import hour_source, resolved_hour, with_temporal
 from payrisk.plans import requests as request_plans
 from payrisk.plans import scoring
 from payrisk.plans import stores
@@ -79,21 +87,20 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.finish(_signals_raw(spark, data_dir))
+    t = Tables(spark, data_dir)
+    h = t.history()
+    return scoring.score(h, build_index(h, t.locations(), DEFAULT_CONFIG))
 
 
-def _signals_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def _profiled(spark: SparkSession, data_dir: str, kinds: Collection[str]) -> DataFrame:
+    """History rows with leave-one-out profiles of the given kinds only."""
     t = Tables(spark, data_dir)
     h = t.history()
-    return scoring.signals(h, build_index(h, t.locations(), DEFAULT_CONFIG))
+    return attach_profiles(h, build_index(h, t.locations(), kinds=kinds))
 
 
 def amount_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from payrisk.operators.behavioral import amount_mean, amount_sd
-
-    t = Tables(spark, data_dir)
-    h = t.history()
-    p = scoring.attach_profiles(h, build_index(h, t.locations()))
+    p = _profiled(spark, data_dir, (AMOUNT,))
     n = F.col("p_amt_n")
     return p.select(
         "transaction_id", "customer_id", F.col("p_history_rows").alias("history_rows"),
@@ -113,9 +120,7 @@ def resolve_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = Tables(spark, data_dir)
-    h = t.history()
-    p = scoring.attach_profiles(h, build_index(h, t.locations()))
+    p = _profiled(spark, data_dir, HOURS)
     return p.select("transaction_id", loo_hour_counts(p).alias("hour_counts")).select(
         "transaction_id",
         hist_total(F.col("hour_counts")).alias("hour_rows"),
@@ -147,7 +152,7 @@ def _pick(df: DataFrame, *cols: str) -> DataFrame:
 
 
 def amount_anomaly(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "z", "amount_risk")
+    return _pick(with_behavioral(_profiled(spark, data_dir, (AMOUNT,))), "transaction_id", "z", "amount_risk")
 
 
 def cvv_signal(spark, data_dir):
@@ -172,27 +177,30 @@ def rejects_signal(spark, data_dir):
 
 
 def behavioral_risk(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "amount_risk", "cvv_risk", "age_risk", "rejects_risk", "behavioral_risk")
+    return _pick(with_behavioral(_profiled(spark, data_dir, (AMOUNT,))), "transaction_id", "amount_risk", "cvv_risk", "age_risk", "rejects_risk", "behavioral_risk")
 
 
 def hour_deviation(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "hour", "mean_hour", "distance", "deviation_risk")
+    return _pick(with_temporal(_profiled(spark, data_dir, HOURS)), "transaction_id", "hour", "mean_hour", "distance", "deviation_risk")
 
 
 def hour_rarity(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "frequency", "rarity_risk")
+    return _pick(with_temporal(_profiled(spark, data_dir, HOURS)), "transaction_id", "frequency", "rarity_risk")
 
 
 def temporal_risk(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "temporal_risk")
+    return _pick(with_temporal(_profiled(spark, data_dir, HOURS)), "transaction_id", "temporal_risk")
 
 
 def location_distance(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "km", "distance_risk")
+    return _pick(with_location_distance(_profiled(spark, data_dir, (PLACE,))), "transaction_id", "km", "distance_risk")
 
 
 def impossible_travel(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "previous_transaction_id", "kmh", "travel_risk")
+    t = Tables(spark, data_dir)
+    h = t.history()
+    index = build_index(h, t.locations())
+    return _pick(with_travel(with_own_place(h, index), index), "transaction_id", "previous_transaction_id", "kmh", "travel_risk")
 
 
 def country_mismatch(spark, data_dir):
@@ -205,15 +213,18 @@ def country_mismatch(spark, data_dir):
 
 
 def geo_risk(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "distance_risk", "travel_risk", "mismatch_risk", "geo_risk")
+    t = Tables(spark, data_dir)
+    h = t.history()
+    index = build_index(h, t.locations(), kinds=(PLACE,))
+    return _pick(with_geo(attach_profiles(h, index), index), "transaction_id", "distance_risk", "travel_risk", "mismatch_risk", "geo_risk")
 
 
 def device_novelty(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "entropy_bits", "novelty_risk")
+    return _pick(with_device(_profiled(spark, data_dir, DEVICES)), "transaction_id", "entropy_bits", "novelty_risk")
 
 
 def device_rarity(spark, data_dir):
-    s = _signals(spark, data_dir)
+    s = with_device(_profiled(spark, data_dir, DEVICES))
     return _pick(s, "transaction_id", "device_rows", "same_device_rows", F.col("device_rarity_risk").alias("rarity_risk"))
 
 
@@ -226,15 +237,15 @@ def proxy_signal(spark, data_dir):
 
 
 def browser_consistency(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "browser_type", "browser_risk")
+    return _pick(with_device(_profiled(spark, data_dir, (BROWSER,))), "transaction_id", "browser_type", "browser_risk")
 
 
 def device_type_consistency(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "device_type", "device_type_risk")
+    return _pick(with_device(_profiled(spark, data_dir, (DEVICE_TYPE,))), "transaction_id", "device_type", "device_type_risk")
 
 
 def device_risk(spark, data_dir):
-    return _pick(_signals(spark, data_dir), "transaction_id", "device_risk")
+    return _pick(with_device(_profiled(spark, data_dir, DEVICES)), "transaction_id", "device_risk")
 
 
 def label_risks(spark, data_dir):

@@ -76,20 +76,17 @@ def score_short_requests(
         expand_short_requests(spread_partitions(requests)).where(F.col("valid")), "expanded-requests", spread=False
     )
     index = build_index(history, locations, config)
-    scored = scoring.score(as_transactions(expanded), index)
+    rules = {"risk_score": "r_score", "confidence": "r_confidence", "status": "r_status"}
+    ruled = rule_scorecard(as_transactions(expanded)).withColumnsRenamed(rules)
+    scored = scoring.score(ruled, index)
     error = F.col("ts").isNull()
     if require_assessments and assessments is not None:
+        scored = stage(scored, "scored-short-requests", spread=False)
         overlay = apply_assessments(scored, assessments, config.bands)
         covered = overlay.groupBy("request_id").agg(F.count_if("overridden").alias("_covered"))
         scored = scored.join(covered, "request_id", "left")
         error = error | (F.coalesce(F.col("_covered"), F.lit(0)) < len(DIMENSIONS))
-    rules = rule_scorecard(scored.select("request_id", "amount", "device_id", "location")).select(
-        "request_id",
-        F.col("risk_score").alias("r_score"),
-        F.col("confidence").alias("r_confidence"),
-        F.col("status").alias("r_status"),
-    )
-    out = scored.join(rules, "request_id").withColumn("_error", error)
+    out = scored.withColumn("_error", error)
     ok = ~F.col("_error")
     return out.select(
         "request_id",
