@@ -6,20 +6,34 @@ processed in its own chunk, and rows within the look-back of the next chunk's
 start are copied into that chunk as context.  Each task then holds one chunk
 of one customer, and the result is exact for any look-back no longer than the
 chunk.
+
+What a look-back holds is the running total up to the row less the running
+total up to where the look-back begins. Both only ever grow along the timeline,
+so a busy customer's rows are each read once, not once for every later row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 _US_PER_SECOND = 1_000_000
+#: Amounts below this are summed exactly, as decimals of ten places.
+_EXACT_BELOW = 1e15
 
 
 def _epoch_us(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
 
 
+def _lookback(value: Column, part: WindowSpec, length_us: int) -> Column:
+    """Sum of `value` over the rows of `part` less than `length_us` + 1 and more than 0 microseconds earlier."""
+    total = F.sum(value).over(part.rangeBetween(Window.unboundedPreceding, -1))
+    before = F.sum(value).over(part.rangeBetween(Window.unboundedPreceding, -length_us - 1))
+    return F.coalesce(total, F.lit(0)) - F.coalesce(before, F.lit(0))
+
+
 def lookback_sums(
     df: DataFrame,
     lookbacks: dict[str, int],
@@ -49,17 +63,21 @@ def lookback_sums(
     both = own.unionByName(context)
     part = Window.partitionBy("customer_id", "_chunk").orderBy("_t")
     part_id = Window.partitionBy("customer_id", "_chunk", "transaction_id").orderBy("_t")
+    # Very large and non-finite amounts are summed apart, so that they blur no look-back without them.
     amount = F.col("amount")
+    exact = F.when(F.abs(amount) < _EXACT_BELOW, amount).try_cast("decimal(28,10)")
+    large = F.when(amount.isNotNull() & exact.isNull(), amount)
     cols = {}
     for suffix, seconds in lookbacks.items():
-        frame = part.rangeBetween(-seconds * _US_PER_SECOND, -1)
-        frame_id = part_id.rangeBetween(-seconds * _US_PER_SECOND, -1)
-        # Everything in the frame, minus the rows of the row's own id in the same frame.
-        cols[f"count_{suffix}"] = F.count(F.lit(1)).over(frame) - F.count(F.lit(1)).over(frame_id)
-        cols[f"amounts_{suffix}"] = F.count(amount).over(frame) - F.count(amount).over(frame_id)
-        cols[f"amount_{suffix}"] = F.coalesce(F.sum(amount).over(frame), F.lit(0.0)) - F.coalesce(
-            F.sum(amount).over(frame_id), F.lit(0.0)
-        )
+
+        def others(value: Column) -> Column:
+            """Everything in the look-back, less the rows of the row's own id."""
+            return _lookback(value, part, seconds * _US_PER_SECOND) - _lookback(value, part_id, seconds * _US_PER_SECOND)
+
+        cols[f"count_{suffix}"] = others(F.lit(1))
+        cols[f"amounts_{suffix}"] = others(amount.isNotNull().cast("int"))
+        some_large = others(large.isNotNull().cast("int")) > 0
+        cols[f"amount_{suffix}"] = others(exact).cast("double") + F.when(some_large, others(large)).otherwise(0.0)
     done = both.withColumns(cols).where(F.col("_own")).drop("_own", "_chunk", "_t")
     rest = df.where(~keyed | F.col("customer_id").isNull() | F.col("ts").isNull())
     for c, expr in cols.items():

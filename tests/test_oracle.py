@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, duck
+from payrisk.operators import velocity_sql
 from payrisk.plans import catalog, feeds_sql, scoring_sql
 from payrisk.sources import history_sql
 
@@ -31,6 +32,8 @@ CASES = {
     "cvv_signal": (catalog.cvv_signal, feeds_sql.CVV_SIGNAL_SQL),
     "account_age_signal": (catalog.account_age_signal, feeds_sql.ACCOUNT_AGE_SIGNAL_SQL),
     "rejects_signal": (catalog.rejects_signal, feeds_sql.REJECTS_SIGNAL_SQL),
+    "spending_velocity": (catalog.spending_velocity, velocity_sql.SPENDING_VELOCITY_SQL),
+    "rolling_amount_average": (catalog.rolling_amount_average, velocity_sql.ROLLING_AMOUNT_AVERAGE_SQL),
     "resolve_hour": (catalog.resolve_hour, feeds_sql.RESOLVE_HOUR_SQL),
 }
 
