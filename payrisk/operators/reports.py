@@ -169,12 +169,14 @@ def merchant_amount_quantiles(history: DataFrame, accuracy: int = 100_000) -> Da
     )
 
 
-def approx_distinct_devices(history: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return (
-        history.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("device_id", rsd).alias("devices"))
-    )
+def approx_distinct_devices(history: DataFrame) -> DataFrame:
+    """Rows and distinct devices per customer.
+
+    Repeats are folded per (customer, device) first, which spreads a busy customer over all
+    tasks and needs no sketch per customer; the count is exact.
+    """
+    pairs = history.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "device_id").agg(F.count(F.lit(1)).alias("rows"))
+    return pairs.groupBy("customer_id").agg(F.sum("rows").alias("rows"), F.count("device_id").alias("devices"))
 
 
 def device_reputation(history: DataFrame) -> DataFrame:
