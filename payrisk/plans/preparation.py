@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,21 +11,26 @@ from payrisk import schema as S
 from payrisk.operators import curate, feeds, reports
 from payrisk.sources.history import read_transactions, write_transactions
 
+log = logging.getLogger(__name__)
+
 
 def prepare_card_history(card: DataFrame, fraud: DataFrame, accounts: DataFrame, out_path: str, n_accounts: int = 20) -> DataFrame:
     """Label, enrich, pick the cohort, conform; write one CSV table with a header; return it read back.
 
-    Row, fraud and account counts per stage are available from `stage_report`.
+    Row, fraud and account counts per stage are logged.
     """
     prepared = feeds.prepare_card_feed(card, fraud, accounts, n_accounts)
     write_transactions(prepared, out_path, fmt="csv")
     spark = card.sparkSession
     schema = ", ".join(f"{n} {t.simpleString()}" for n, t in S.CONFORMED)
     back = read_transactions(spark, out_path, schema)
+    for counts in stage_report(card, fraud, back).collect():
+        log.info("%s", counts.asDict())
     return back.orderBy(F.col("customer_id").asc(), F.col("ts").asc_nulls_last())
 
 
 def stage_report(card: DataFrame, fraud: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Row, fraud and account counts of the inputs, the labelled rows and the prepared history."""
     labelled = feeds.label_fraud(card, fraud)
     return (
         reports.stage_counts("raw_card", card, None, "accountID", None)
@@ -51,4 +58,7 @@ def curate_showcase_history(upi: DataFrame, card: DataFrame, fraud: DataFrame, a
     schema = ", ".join(
         f"{n} {'string' if n in ('is_proxy_ip', 'is_registered') else t.simpleString()}" for n, t in S.CANONICAL
     )
-    return read_transactions(spark, out_path, schema)
+    back = read_transactions(spark, out_path, schema)
+    for row in curate.list_showcase(back).select("transaction_id", "customer_id", "amount", "is_fraud").collect():
+        log.info("showcase %s", row.asDict())
+    return back
