@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,24 @@ from pyspark.sql import functions as F
 from payrisk.llm.storage import save, unused
 
 #: How the byte-level vocabulary splits a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+#: A run of white space of this length is encoded apart: the pattern's look-ahead fails on a million characters.
+LONG_RUN = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_LONG_SPACE = re.compile(rf"(?<!{_SPACE}){_SPACE}{{{LONG_RUN},}}")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Token ids of a whole text, however long its runs of white space are."""
+    ids, at = [], 0
+    for run in _LONG_SPACE.finditer(text) if len(text) >= LONG_RUN else ():
+        end = run.end() - (run.end() < len(text))  # the last character belongs to the word after it
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding.encode_ordinary(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token ids of whole documents, cut only where they must be.
 
@@ -37,7 +52,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode(encoding, text.as_py() or ""), end_id], "<u4")
                 first = len(ids) % sequence_tokens or sequence_tokens
                 cuts = [0, *range(first, len(ids) + 1, sequence_tokens)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -36,6 +36,16 @@ def test_sequences_hold_every_document_whole(spark, documents, size):
     assert pack(pieces.where("false"), size).count() == 0
 
 
+def test_very_long_runs_are_encoded_whole(spark):
+    texts = ["x" + "\n " * 600_000 + "y", " " * 1_200_000, "a b" * 70_000 + "\u3000" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reference = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    found = token_pieces(docs, f"{FOLDER}/byte_bpe_50k.tiktoken").orderBy("doc_id", "piece").collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in found if r.doc_id == doc_id), "<u4").tolist()
+        assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_best_fit_equals_a_scan_of_all_bins():
     lengths = np.random.default_rng(3).integers(1, 65, 500)
     room, expected = [], {}
