@@ -7,6 +7,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from payrisk.llm.words import text_groups, window_hashes, words_of
 #: Word hashes of a document's runs of words (unsigned 64 bits), and position and length of each run (32 bits), little-endian.
 _PARTS = "doc_id long, words binary, runs binary"
 _HASHED = "doc_id long, position int, hash long"
+#: Bytes of word hashes looked at together, unless one document holds more.
+_PART_BYTES = 1 << 21
 
 
 def _first(keys: np.ndarray) -> np.ndarray:
@@ -75,6 +78,16 @@ def _hashed_texts(docs: DataFrame, window: int, length: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, _HASHED)
 
 
+def _part_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The document parts in groups of about `_PART_BYTES`, which bounds the arrays made of them."""
+    for batch in batches:
+        if batch.num_rows:
+            sizes = pc.binary_length(batch.column("words")).to_numpy(zero_copy_only=False).astype(np.int64)
+            cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // _PART_BYTES)) + 1).tolist(), batch.num_rows]
+            for first, end in zip(cuts, cuts[1:]):
+                yield batch.slice(first, end - first)
+
+
 def _read_parts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(row, position, hash) of every word of a batch of document parts."""
     words = [np.frombuffer(x.as_py(), "<u8") for x in batch.column("words")]
@@ -88,11 +101,10 @@ def _hashed_parts(parts: DataFrame, window: int, length: int) -> DataFrame:
     """The anchors of `length` words of all windows that the parts still hold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                owner, positions, words = _read_parts(batch)
-                chosen = np.unique(_anchors(words, _windows(owner, positions, window), window, length))
-                yield _batch(batch.column(0), owner[chosen], positions[chosen], window_hashes(words, length)[chosen])
+        for batch in _part_groups(batches):
+            owner, positions, words = _read_parts(batch)
+            chosen = np.unique(_anchors(words, _windows(owner, positions, window), window, length))
+            yield _batch(batch.column(0), owner[chosen], positions[chosen], window_hashes(words, length)[chosen])
 
     return parts.mapInArrow(run, _HASHED)
 
@@ -144,9 +156,8 @@ def _parts_of_texts(docs: DataFrame, window: int, length: int) -> DataFrame:
 
 def _parts_of_parts(parts: DataFrame, window: int, length: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield _surviving(batch.column(0), *_read_parts(batch), _live_positions(batch.column("live")), window, length)
+        for batch in _part_groups(batches):
+            yield _surviving(batch.column(0), *_read_parts(batch), _live_positions(batch.column("live")), window, length)
 
     return parts.mapInArrow(run, _PARTS)
 
@@ -196,14 +207,13 @@ def repeated_windows(docs: DataFrame, window: int = 20, shortest: int = 5, turns
         parts = fewer
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                owner, positions, words = _read_parts(batch)
-                starts = _windows(owner, positions, window)
-                hashes = window_hashes(words, window)[starts]
-                new = _first(np.stack([hashes, owner[starts].astype(np.uint64)]))
-                found = _batch(batch.column(0), owner[starts], positions[starts], hashes)
-                yield found.append_column("again", pa.array(~new))
+        for batch in _part_groups(batches):
+            owner, positions, words = _read_parts(batch)
+            starts = _windows(owner, positions, window)
+            hashes = window_hashes(words, window)[starts]
+            new = _first(np.stack([hashes, owner[starts].astype(np.uint64)]))
+            found = _batch(batch.column(0), owner[starts], positions[starts], hashes)
+            yield found.append_column("again", pa.array(~new))
 
     whole = save(parts.mapInArrow(compared, _HASHED + ", again boolean"), "whole-windows")
     discard(parts)
