@@ -65,34 +65,40 @@ class TextModel:
 
 
 def train_text_model(docs: DataFrame, sample_rows: int = 5_000, least_rows: int = 20) -> TextModel:
-    """Trigram counts by `declared` language over at most `sample_rows` documents, chosen by a hash of doc_id.
+    """Trigram counts by `declared` language, over about `sample_rows` documents of each or all if it has fewer.
 
-    Languages with fewer than `least_rows` rows in the sample are left out.
+    The documents are chosen by a hash of doc_id and text, and equal ones count once. A
+    language's share of the table doesn't matter: left out are only those with fewer than
+    `least_rows` documents that hold letters.
     """
-    chosen = docs.where("declared is not null and text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    sample = docs.join(F.broadcast(chosen), "doc_id").select("declared", F.col("text").cast("binary"))
+    told = docs.where("declared is not null and text is not null").select("declared", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    sizes = save(told.select("declared", "mark").distinct().groupBy("declared").agg(F.count(F.lit(1)).alias("size")), "declared-languages")
+    most = sizes.agg(F.max("size")).first()[0] or 0
+    place = F.shiftrightunsigned("mark", 11) / float(1 << 53)  # evenly spread from 0 to 1
+    chosen = told.join(F.broadcast(sizes.where(F.col("size") >= min(least_rows, most))), "declared").where(place * F.col("size") < sample_rows)
+    sample = chosen.dropDuplicates(["declared", "mark"]).select("declared", F.col("text").cast("binary"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             declared = np.array(batch.column(0).to_pylist(), object)
             for first, texts in text_groups(batch.column(1)):
                 owner, buckets = _trigrams(texts)
+                lettered = np.bincount(owner, minlength=len(texts)) > 0
                 for language in sorted(set(declared[first : first + len(texts)])):
                     own = declared[first : first + len(texts)] == language
                     found = np.bincount(buckets[own[owner]], minlength=BUCKETS)
                     used = np.flatnonzero(found)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * (len(used) + 1)), pa.array([*used, -1], pa.int32()), pa.array([*found[used], int(own.sum())], pa.int64())],
+                        [pa.array([language] * (len(used) + 1)), pa.array([*used, -1], pa.int32()), pa.array([*found[used], int((own & lettered).sum())], pa.int64())],
                         names=["language", "bucket", "times"],
                     )
 
-    counts = sample.mapInArrow(count, "language string, bucket int, times long").groupBy("language", "bucket").agg(F.sum("times").alias("times")).toPandas()
+    counts = sample.mapInArrow(count, "language string, bucket int, times long").groupBy("language", "bucket").agg(F.sum("times").alias("times")).toArrow().to_pandas()
     rows = counts[counts.bucket < 0].set_index("language").times
-    languages = sorted(rows[rows >= min(least_rows, rows.max())].index) if len(rows) else []
+    languages = sorted(rows[rows >= max(1, min(least_rows, rows.max()))].index) if len(rows) else []
     table = np.zeros((len(languages), BUCKETS))
-    for k, language in enumerate(languages):
-        own = counts[(counts.language == language) & (counts.bucket >= 0)]
-        table[k, own.bucket] = own.times
+    used = counts[(counts.bucket >= 0) & counts.language.isin(languages)]
+    table[used.language.map({language: k for k, language in enumerate(languages)}).to_numpy(int), used.bucket] = used.times
     return TextModel(languages, table)
 
 
@@ -111,7 +117,7 @@ def identify_language(
     A text is rejected if no language reaches `least_probability` against the others and
     against uniform noise, or if it has no letters, as null and empty texts have none. Absent
     or null evidence and unknown languages say nothing. The models are trained on rows that
-    declare a language; without any, all are rejected. Repeated rows are judged each; other
+    declare a language, about `sample_rows` of each; without any, all are rejected. Repeated rows are judged each; other
     columns are ignored; an empty table gives an empty result.
     """
     evidence = docs.select("doc_id", "text", *(F.col(c).cast("string") if c in docs.columns else F.lit(None).cast("string").alias(c) for c in ("declared", "suffix", "host")))
@@ -136,13 +142,15 @@ def identify_language(
     overall = told.agg(*(F.avg(c).alias(c) for c in texts_of)).first()
     hosts = told.where("host is not null").groupBy("host").agg(F.count(F.lit(1)).alias("seen"), *(F.sum(c).alias(f"host_{c}") for c in texts_of))
     joined = scored.join(save(hosts, "language-hosts"), "host", "left")
+    for source in ("declared", "suffix"):
+        joined = joined.withColumn(source, F.when(F.col(source).isin(model.languages), F.col(source)))
     odds = []
     for language, column in zip(model.languages, texts_of):
         shrunk = (F.col(f"host_{column}") - F.col(column) + host_weight * (overall[column] or 0.0)) / (F.col("seen") - 1 + host_weight)
         value = F.col(column) * F.greatest(F.coalesce(shrunk, F.lit(overall[column] or 0.0)), F.lit(1e-6))
         for source, trust in (("declared", declared_trust), ("suffix", suffix_trust)):
             wrong = (1 - trust) / max(1, len(model.languages) - 1)
-            value *= F.when(F.col(source) == language, trust).when(F.col(source).isin(model.languages), wrong).otherwise(1 / len(model.languages))
+            value *= F.when(F.col(source) == language, trust).when(F.col(source).isNotNull(), wrong).otherwise(1 / len(model.languages))
         odds.append(value)
     noise = F.col("noise") / (len(model.languages) + 1) / len(model.languages) ** 2
     best = F.array_max(F.array(*[F.struct(o.alias("odds"), F.lit(language).alias("language")) for o, language in zip(odds, model.languages)]))

@@ -36,6 +36,16 @@ def test_language_of_held_out_texts(spark, told):
     assert all(r.language == r.host[:2] for r in found)
 
 
+def test_languages_are_known_however_rare_they_are(spark):
+    """One in 400 documents is German, and 60 more languages have 20 documents each, with made-up words."""
+    rows = [(k, text("en", k, 12), "en") for k in range(12_000)] + [(20_000 + k, text("de", k), "de" if k < 30 else None) for k in range(40)]
+    made = {f"x{n}": ["".join(random.Random(f"{n} {w}").choices("abcdefghijklmnopqrstuvwxyz", k=6)) for w in range(20)] for n in range(60)}
+    rows += [(30_000 + 100 * n + k, " ".join(random.Random(k).choices(words, k=40)), name) for n, (name, words) in enumerate(made.items()) for k in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, declared string")
+    found = {r.doc_id: r.language for r in identify_language(docs).where("doc_id >= 20000").collect()}
+    assert found == {doc_id: declared or "de" for doc_id, _, declared in rows if doc_id >= 20_000}
+
+
 def test_other_evidence_decides_short_texts_and_noise_is_rejected(spark, told):
     odd = [
         (1001, "x", "de", None), (1002, "x", None, "fr.example"), (1003, "", "de", "de.example"), (1004, None, "fr", "fr.example"), (1005, "123 .. 456", "en", None),
