@@ -58,17 +58,19 @@ LAYOUTS = (
 )
 
 
-def fingerprint(record: Column) -> Column:
+def fingerprint(record: Column, lists: tuple[str, ...] = ()) -> Column:
     """Hash of the sorted nested field paths of a JSON object in text; null if it is none.
 
     Elements of lists share one path, so records of any number of turns agree. Two levels
-    are looked at, which is as deep as the layouts go.
+    are looked at, which is as deep as the layouts go. A text that happens to hold a JSON list
+    is a text, except in the fields `lists`, where some data sets write their turns as text.
     """
     names = F.json_object_keys(record)
 
     def below(name: Column) -> Column:
         value = F.try_element_at(F.from_json(record, "map<string,string>"), name)
-        items = F.from_json(value, "array<map<string,string>>")
+        first = F.call_function("get_json_object", record, F.concat(F.lit("$['"), name, F.lit("'][0]")))  # null for a text
+        items = F.when(name.isin(*lists) | first.isNotNull(), F.from_json(value, "array<map<string,string>>"))
         return F.concat(
             F.array(name),
             F.coalesce(F.transform(F.array_distinct(F.flatten(F.transform(items, F.map_keys))), lambda k: F.concat(name, F.lit("[]."), k)), F.array().cast("array<string>")),
@@ -85,10 +87,11 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
     empty. Other columns are kept; a column named turns is replaced.
     """
     wanted = {layout: F.sha2(F.lit("\n".join(layout.paths())), 256) for layout in layouts}
+    found = fingerprint(F.col("record"), tuple(layout.turns for layout in layouts if layout.turns))
     turns = F.lit(None).cast(_TURNS)
     for layout, paths in reversed(wanted.items()):
         turns = F.when(F.col("_fingerprint") == paths, layout.extract(F.col("record"))).otherwise(turns)
-    return records.withColumn("_fingerprint", fingerprint(F.col("record"))).withColumn("turns", turns).drop("_fingerprint")
+    return records.withColumn("_fingerprint", found).withColumn("turns", turns).drop("_fingerprint")
 
 
 # A turn is written as "<turn ROLE>\nTEXT</turn>\n". Control strings inside a text get one more

@@ -42,6 +42,18 @@ def test_layouts_give_the_same_turns(spark):
         assert [r.u for r in spark.createDataFrame([(k, t) for k, t in enumerate(learned)], "k int, t string").select("k", unescape(F.col("t")).alias("u")).orderBy("k").collect()] == expected
 
 
+def test_texts_that_hold_json_lists_stay_texts(spark):
+    """Made-up exchanges whose texts are JSON lists, and turns that are written as text."""
+    texts = ['[{"name": "x"}]', '[{"role": "user", "content": "y"}]', "[]", "[1]", '{"a": [{"b": 1}]}', "plain"]
+    pairs = [(a, b) for a in texts for b in texts]
+    records = [json.dumps({"prompt": a, "completion": b}) for a, b in pairs]
+    records += [json.dumps({"messages": texts[1]}), json.dumps({"prompt": "x", "completion": [{"name": "x"}]})]
+    found = {r.id: r.turns for r in canonical_turns(spark.createDataFrame(list(enumerate(records)), "id int, record string")).collect()}
+    assert [[tuple(t) for t in found[k] or []] for k in range(len(pairs))] == [[("user", a), ("assistant", b)] for a, b in pairs]
+    assert [tuple(t) for t in found[len(pairs)]] == [("user", "y")]
+    assert found[len(pairs) + 1] is None
+
+
 def test_turn_rows_become_records_in_order(spark):
     rows = [(1, 1, "assistant", None), (1, 0, "user", "q"), (2, 0, None, "x"), (1, 1, "assistant", None), (3, None, "odd >\nrole", "y")]
     found = format_chats(records_of_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")))
