@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import base64
+import json
+import os
 import re
 from collections.abc import Iterator
 
@@ -34,17 +36,36 @@ def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
     return ids + encoding.encode_ordinary(text[at:])
 
 
+def encode_marked(encoding: tiktoken.Encoding, text: str, added: dict[str, int]) -> list[int]:
+    """Token ids of a text in which each of the `added` tokens stands for its own id, the longest first."""
+    if not any(token in text for token in added):
+        return encode(encoding, text)
+    parts = re.split("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")", text)
+    return [i for k, part in enumerate(parts) for i in ([added[part]] if k % 2 else encode(encoding, part))]
+
+
+def added_tokens(tokenizer: str) -> dict[str, int]:
+    """Ids of the tokens that a tokenizer's JSON file adds to its vocabulary, such as the end of a text."""
+    with open(tokenizer, encoding="utf-8") as file:
+        found = json.load(file)["added_tokens"]
+    if any(token[option] for token in found for option in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{tokenizer} has added tokens that match by their surroundings")
+    return {token["content"]: token["id"] for token in found}
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048, end_id: int = 0) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token ids of whole documents, cut only where they must be.
 
-    `vocabulary` is the path of a rank file (a base64 token and its id per line), read here
-    and sent along with the job. Every document ends with `end_id`; a null text counts as empty, so each row gives
+    `vocabulary` is the path of a rank file (a base64 token and its id per line). It and the
+    added tokens of the tokenizer's JSON file, which has the same name but for the ending
+    .json, are read here and sent along with the job. An added token inside a text gets its own id. Every document ends with `end_id`; a null text counts as empty, so each row gives
     one piece or more. A document longer than a sequence is cut into pieces of
     `sequence_tokens` from its end on, so its first piece may be shorter. `start` counts the
     document's ids before the piece; `ids` holds unsigned 32-bit little-endian ids.
     """
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    added = added_tokens(os.path.splitext(vocabulary)[0] + ".json")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +73,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048,
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(encoding, text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encode_marked(encoding, text.as_py() or "", added), end_id], "<u4")
                 first = len(ids) % sequence_tokens or sequence_tokens
                 cuts = [0, *range(first, len(ids) + 1, sequence_tokens)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]

@@ -21,7 +21,6 @@ def test_sequences_hold_every_document_whole(spark, documents, size):
     pieces = token_pieces(documents, f"{FOLDER}/byte_bpe_50k.tiktoken", size)
     rows = pack(pieces.withColumn("offset", F.lit("replaced")), size, group_rows=10).collect()
     reference = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
     for doc in documents.collect():
         own = sorted((r for r in rows if r.doc_id == doc.doc_id), key=lambda r: r.piece)
         assert [r.piece for r in own] == list(range(len(own)))
@@ -46,6 +45,17 @@ def test_very_long_runs_are_encoded_whole(spark):
         assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
 
 
+def test_added_tokens_inside_texts_keep_their_ids(spark):
+    end = "<|endoftext|>"
+    texts = [end, f"a {end} b", f"a  \n {end}{end}  b", f"<|endoftext{end}|>", "<|ENDOFTEXT|>", " " * 200_000 + end + "\n" * 200_000, f"it's{end}'s"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    reference = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json")
+    found = token_pieces(docs, f"{FOLDER}/byte_bpe_50k.tiktoken").orderBy("doc_id", "piece").collect()
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(b"".join(r.ids for r in found if r.doc_id == doc_id), "<u4").tolist()
+        assert ids == [*reference.encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_best_fit_equals_a_scan_of_all_bins():
     lengths = np.random.default_rng(3).integers(1, 65, 500)
     room, expected = [], {}
