@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,21 @@ def table_plan(rows: int, dimensions: int, threshold: float, recall: float, buck
     return key_bits, math.ceil(math.log(1 - recall) / math.log(1 - agree))
 
 
+def centred_tables(norms: np.ndarray, bits: int, threshold: float, recall: float, most: int) -> int | None:
+    """Number of tables for `recall` of pairs right at `threshold` if codes are taken from a centre; None if over `most`.
+
+    `norms` are the distances of sampled vectors from the centre. Two unit vectors right at the
+    threshold are equally far apart from wherever they are seen, so the angle between them
+    grows as the centre gets nearer: its sine is at most their distance over that of either
+    from the centre. Vectors nearer to the centre than to each other count as never found.
+    """
+    apart = math.sqrt(2 - 2 * threshold)
+    sines = np.minimum(1, apart / np.maximum(norms, 1e-12))
+    missed = 1 - np.where(sines < 1, 1 - np.arcsin(sines) / math.pi, 0) ** bits
+    tables = 1 + bisect_left(range(1, most + 1), recall, key=lambda n: 1 - np.mean(missed**n))
+    return tables if tables <= most else None
+
+
 def _local_links(key: tuple, rows: pa.Table, threshold: float) -> pa.Table:
     """Links between the vectors of one bucket, or of two parts of a large one."""
     table, first, second = key[0].as_py(), key[2].as_py(), key[3].as_py()
@@ -75,7 +91,8 @@ def near_duplicate_vectors(
     vectors are compared once. The rotations are learned on `sample_rows` vectors chosen by a
     hash; all vectors are coded. Pairs that share a key in a Hamming table are compared on the
     original vectors in double precision, each pair in the first table it shares; `recall` is
-    the share found of pairs right at the threshold, and more of closer ones. Large buckets
+    the share found of pairs right at the threshold, and more of closer ones, also if all
+    vectors have a direction in common. Large buckets
     are cut into parts of about `part_rows`, and every two parts meet in a task.
 
     Rows that `usable_vectors` leaves out have no links. Rows that repeat a vec_id count as
@@ -88,13 +105,16 @@ def near_duplicate_vectors(
     sample = matrix(sample["vector"])
     dimensions = sample.shape[1]
     bits, tables = table_plan(rows, dimensions, threshold, recall)
+    mean = sample.mean(axis=0) if len(sample) else np.zeros(dimensions)
+    # Codes from the mean spread vectors with a common direction over the buckets, for more tables.
+    centred = centred_tables(np.linalg.norm(sample - mean, axis=1), bits, threshold, recall, 10 * tables) if len(sample) > 1 else None
+    centre, tables = (mean, centred) if centred else (np.zeros(dimensions), tables)
     from_each = dimensions // bits
     if len(sample) > 1:
-        learned = [learn_rotation(sample, dimensions, seed + k)[:, : from_each * bits] for k in range(-(-tables // from_each))]
+        learned = [learn_rotation(sample - mean, dimensions, seed + k)[:, : from_each * bits] for k in range(-(-tables // from_each))]
         planes = np.concatenate(learned, axis=1)[:, : tables * bits]
     else:
         planes = np.ones((dimensions, tables * bits))
-    centre = sample.mean(axis=0) if len(sample) else np.zeros(dimensions)
 
     def code(batches):
         places = 1 << np.arange(bits, dtype=np.int64)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,27 @@ def test_links_and_groups_equal_brute_force(spark, vectors):
     assert near_duplicate_vectors(frame.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("central", [0, 400])
+def test_pairs_are_found_among_vectors_with_a_common_direction(spark, central):
+    """Pairs just above the threshold, in vectors with a mean cosine of 0.85; `central` more pairs lie around their mean."""
+    rng = np.random.default_rng(2)
+
+    def unit(x: np.ndarray) -> np.ndarray:
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    common = np.eye(64)[0]
+    spread = np.where(np.arange(3_000 + central) < 3_000, 0.42, 0.1)[:, None]
+    first = unit(common + spread * unit(rng.normal(size=(len(spread), 64)) * (common == 0)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    points = np.concatenate([first, 0.951 * first + math.sqrt(1 - 0.951**2) * aside])
+    near = points @ points.T >= 0.95
+    frame = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in near_duplicate_vectors(frame, 0.95).collect()}
+    assert sum(found.values()) >= 0.999 * (near.sum() - len(points))
+    assert all(found[k] <= n - 1 for k, n in enumerate(near.sum(axis=1)))
+
+
 def test_search_finds_the_nearest(spark, vectors):
     rows, sound = vectors
     ids, cosine = cosines(rows, sound)
