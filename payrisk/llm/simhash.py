@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.components import connected_components
-from payrisk.llm.storage import save
+from payrisk.llm.storage import save, unused
 
 BITS = 64
 
@@ -130,6 +130,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def keep_first_of_group(docs: DataFrame, **settings) -> DataFrame:
-    """The documents without those that have a near-duplicate of smaller doc_id, directly or through others."""
-    later = near_duplicates(docs, **settings).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: the one with the smallest doc_id, and any one of those that repeat it.
+
+    Rows are told apart by a number of their own, so copies with the same doc_id or none go,
+    and different texts that share a doc_id are judged each. Rows without a doc_id come last.
+    """
+    row = unused("row_number", docs.columns)
+    numbered = save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **settings).select(F.col("doc_id").alias(row), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col(row))
+    first = numbered.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))
+    later = save(numbered.select(row).join(first, row, "left_anti"), "later-copies")
+    return numbered.join(later, row, "left_anti").select(docs.columns)

@@ -98,6 +98,13 @@ def test_repeated_rows_and_empty_tables(spark, documents):
     assert near_duplicates(none).count() == fingerprints(none).count() == remove_repeated_passages(none).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_its_doc_id(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(80)) for name in "abcd")
+    rows = [(1, a), (1, a), (2, b), (2, a), (None, c), (None, c), (3, c), (None, d), (None, d)]
+    kept = keep_first_of_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, d), (1, a), (2, b), (3, c)]
+
+
 def test_very_long_texts_and_words(spark):
     """Words longer than a hashing block, and a text of several blocks, repeated in another document."""
     long = "x" * 3_000_000 + " " + " ".join(f"n{k}" for k in range(300_000))
