@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.llm import chat
+from payrisk.llm.alignment import align_tokens
+from payrisk.llm.collocations import collocations
 from payrisk.llm.language import identify_language
 from payrisk.llm.mixing import mix
 from payrisk.llm.near_vectors import near_duplicate_vectors
@@ -21,6 +23,7 @@ from payrisk.llm.packing import pack, token_pieces
 from payrisk.llm.quality import judge_quality
 from payrisk.llm.repeated_passages import remove_repeated_passages
 from payrisk.llm.simhash import near_duplicates
+from payrisk.llm.token_counts import count_tokens
 from payrisk.llm.url_rules import judge_addresses
 
 #: (host, path, verdict) of the addresses that the crawl leaves out or keeps.
@@ -36,6 +39,11 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def default_piece_model() -> str:
+    """Path of the sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document stands when its sources are interleaved by tempered weights."""
     return mix(_table(spark, data_dir, "documents"))
@@ -103,3 +111,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, at two or fewer differing bits."""
     found = near_duplicates(_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words of every language."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return count_tokens(_table(spark, data_dir, "documents"), default_piece_model(), limit=4096)
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens by the byte-level vocabulary correspond to those by the piece model."""
+    return align_tokens(_table(spark, data_dir, "documents"), default_vocabulary(), default_piece_model())
