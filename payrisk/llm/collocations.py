@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +23,7 @@ from payrisk.llm.storage import save
 
 LONGEST = 4
 #: Bytes of text whose graph a task builds at a time, and bytes of text for each bucket of edges.
-BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 16 << 20
+BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 8 << 20
 #: Ids that stand for no word: after the end of a piece, and for whatever follows a shorter phrase.
 END, ANY, FIRST_WORD = 0, 1, 2
 _MARKS = (b"\n", b"\r")
@@ -148,17 +149,17 @@ def phrase_counts(docs: DataFrame, least: int, block_bytes: int = BLOCK_BYTES, b
                 yield pa.RecordBatch.from_pydict(dict(zip(("lang", "bucket", "words", "edges"), ([v] for v in (lang, *run)))))
 
     def add_up(runs: pa.Table) -> pa.Table:
-        words, rows, counts, offset = [], [], [], FIRST_WORD
+        words, rows, counts, offset = [], [], [], 0
         for packed, edges in zip(runs["words"].to_pylist(), runs["edges"].to_pylist()):
             own = zstandard.decompress(packed)
-            own = own.split(b" ") if own else []
+            if own:
+                words.append(pc.split_pattern(pa.array([own], pa.binary()), " ").flatten())
             numbers = unpack(edges).reshape(LONGEST + 1, -1)
-            rows.append(np.where(numbers[:-1] < FIRST_WORD, numbers[:-1], numbers[:-1] + offset - FIRST_WORD).T)
+            rows.append(np.where(numbers[:-1] < FIRST_WORD, numbers[:-1], numbers[:-1] + offset).T.astype(np.int32))
             counts.append(numbers[-1])
-            words += own
-            offset += len(own)
-        coded = pa.array(words, pa.binary()).dictionary_encode()
-        names, merged = coded.dictionary.to_pylist(), np.concatenate([[END, ANY], coded.indices.to_numpy() + FIRST_WORD])
+            offset += len(words[-1]) if own else 0
+        coded = pa.chunked_array(words, pa.binary()).combine_chunks().dictionary_encode()
+        names, merged = coded.dictionary.to_pylist(), np.concatenate([[END, ANY], coded.indices.to_numpy() + FIRST_WORD]).astype(np.int32)
         rows, counts = _distinct(merged[np.concatenate(rows)], np.concatenate(counts))
         firsts, flow = _sums(rows, counts, LONGEST - 1)
         # An edge that takes all flow of its node stands for both.
