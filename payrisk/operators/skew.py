@@ -8,12 +8,17 @@ per-customer windows run in parallel.
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.config import SkewParams
 from payrisk.session import work_path
 
+#: Folders that `stage` has made in this process, by the table that it returned.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def spread_partitions(df: DataFrame) -> DataFrame:
     """Spread an input round-robin over the cluster's parallelism when it has fewer partitions.
@@ -38,7 +43,16 @@ def stage(df: DataFrame, name: str, spread: bool = True) -> DataFrame:
         df = spread_partitions(df)
     path = work_path(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    staged = spark.read.parquet(path)
+    _staged[staged] = path
+    return staged
+
+
+def unstage(staged: DataFrame) -> None:
+    """Delete the files of a table that `stage` returned, once nothing will read it any more."""
+    context = staged.sparkSession.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(_staged.pop(staged))
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

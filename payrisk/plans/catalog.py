@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS
 from payrisk.functions.finite import null_non_finite
-from payrisk.operators import curate, feeds, reports, velocity
+from payrisk.operators import curate, feeds, links, reports, velocity
 from payrisk.operators.behavioral import amount_mean, amount_sd, with_behavioral
 from payrisk.operators.decision import signal_contributions, with_explanation, rule_scorecard as scorecard
 from payrisk.operators.device import with_device
@@ -558,6 +558,10 @@ def approx_distinct_devices(spark, data_dir):
     return reports.approx_distinct_devices(Tables(spark, data_dir).history(staged=False))
 
 
+def linked_customers(spark, data_dir):
+    return links.linked_customers(Tables(spark, data_dir).history())
+
+
 def device_reputation(spark, data_dir):
     return stores.write_device_reputation(
         reports.device_reputation(Tables(spark, data_dir).history()), work_path(spark, "device-reputation")
