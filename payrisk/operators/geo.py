@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from payrisk.config import DEFAULT_CONFIG, EngineConfig
 from payrisk.functions.columns import haversine_km, round4, sigmoid, strip_ws, weighted_mean_of_present
 from payrisk.operators.profiles import HistoryIndex
-from payrisk.operators.skew import broadcast_if_small, hot_customers
+from payrisk.operators.skew import hot_customers, with_time_chunks
 
 
 def with_location_distance(df: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -78,9 +78,9 @@ def merge_travel_state(a: Column, b: Column) -> Column:
     return F.when(b1.isNull(), a).otherwise(_state(b1, l2))
 
 
-def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
+def previous_located(targets: DataFrame, index: HistoryIndex, same_time: bool = True) -> DataFrame:
     """Per distinct (customer_id, transaction_id, ts) of `targets`: the customer's last located
-    history row with (ts, id) below it and a different id.
+    history row with (ts, id) below it and a different id; without `same_time`, with an earlier ts.
 
     Output columns: customer_id, transaction_id, ts, prev (struct ts, id, lat, lon).
     """
@@ -99,9 +99,9 @@ def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
 
     hot = hot_customers(both.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rows")), config.skew)
     split = not hot.isEmpty()
-    both = _with_time_chunks(both, hot, config) if split else both.withColumn("chunk", F.lit(0))
+    both = with_time_chunks(both, hot, config.skew) if split else both.withColumn("chunk", F.lit(0))
 
-    part = Window.partitionBy("customer_id", "chunk").orderBy("ts", "transaction_id", "is_hist")
+    part = Window.partitionBy("customer_id", "chunk").orderBy("ts", *(("transaction_id", "is_hist") if same_time else ("is_hist", "transaction_id")))
     before = part.rowsBetween(Window.unboundedPreceding, -1)
     upto = part.rowsBetween(Window.unboundedPreceding, 0)
     located = F.when(
@@ -133,18 +133,6 @@ def previous_located(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     return queries.select("customer_id", "transaction_id", "ts", prev.alias("prev"))
 
 
-def _with_time_chunks(rows: DataFrame, hot: DataFrame, config: EngineConfig) -> DataFrame:
-    """`rows` with `chunk`: a hot customer's timeline cut at full hours into chunks of about `rows_per_split` rows."""
-    hour = F.floor(_micros(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts")) / 3.6e9)
-    rows = rows.withColumn("hour", hour)
-    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = rows.join(hot, "customer_id").groupBy("customer_id", "hour").agg(F.count(F.lit(1)).alias("n"))
-    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
-    chunks = hours.select("customer_id", "hour", F.floor(before / config.skew.rows_per_split).cast("int").alias("chunk"))
-    chunks = broadcast_if_small(chunks, config.skew.max_broadcast_keys)
-    return rows.join(chunks, ["customer_id", "hour"], "left").withColumn("chunk", F.coalesce("chunk", F.lit(0)))
-
-
 def _carried_states(w: DataFrame, hot: DataFrame, null_state: Column) -> DataFrame:
     """(customer_id, chunk, incoming) of hot customers: the merged final states of all earlier chunks."""
     tails = (
@@ -175,10 +163,10 @@ def _carried_states(w: DataFrame, hot: DataFrame, null_state: Column) -> DataFra
     )
 
 
-def with_travel(df: DataFrame, index: HistoryIndex) -> DataFrame:
+def with_travel(df: DataFrame, index: HistoryIndex, same_time: bool = True) -> DataFrame:
     """Previous located transaction, implied speed and s((kmh - 900) / 100)."""
     s = index.config.signals
-    prev = previous_located(df, index)
+    prev = previous_located(df, index, same_time)
     df = df.join(prev, ["customer_id", "transaction_id", "ts"], "left")
     usable = F.col("own_lat").isNotNull() & F.col("ts").isNotNull() & F.col("prev").isNotNull()
     seconds = _micros(F.col("prev.ts"), F.col("ts")) / F.lit(1e6)
@@ -195,10 +183,10 @@ def with_travel(df: DataFrame, index: HistoryIndex) -> DataFrame:
     ).drop("prev")
 
 
-def with_geo(df: DataFrame, index: HistoryIndex) -> DataFrame:
+def with_geo(df: DataFrame, index: HistoryIndex, same_time: bool = True) -> DataFrame:
     config = index.config
     df = with_location_distance(df, config)
-    df = with_travel(df, index)
+    df = with_travel(df, index, same_time)
     df = with_country_mismatch(df)
     parts = [F.col("distance_risk"), F.col("travel_risk"), F.col("mismatch_risk")]
     return df.withColumn(

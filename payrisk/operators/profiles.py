@@ -86,7 +86,7 @@ class HistoryIndex:
         if AMOUNT in self.kinds:
             groups = leave_one_out_moments(self.narrowed, hot_customers(self.totals.select("customer_id", "rows"), self.config.skew))
         else:
-            groups = self.narrowed.groupBy("customer_id", "transaction_id").agg(F.count(F.lit(1)).alias("k_rows")).withColumn("loo", _empty_moment())
+            groups = self.narrowed.groupBy("customer_id", "transaction_id").agg(F.count(F.lit(1)).alias("k_rows")).withColumn("loo", empty_moment())
         own = _id_histograms(self._stacked, self.devices)
         return stage(groups.join(own, ["customer_id", "transaction_id"], "left"), "index-keys", spread=False)
 
@@ -242,7 +242,7 @@ def merge_moments(a: Column, b: Column) -> Column:
     )
 
 
-def _empty_moment() -> Column:
+def empty_moment() -> Column:
     return F.struct(
         F.lit(0).cast("long").alias("n"),
         F.lit(None).cast("double").alias("mean"),
@@ -305,7 +305,7 @@ def leave_one_out_moments(rows: DataFrame, hot: DataFrame) -> DataFrame:
                         b.getField("bucket").alias("bucket"),
                         F.aggregate(
                             F.filter("bs", lambda x: x.getField("bucket") != b.getField("bucket")),
-                            _empty_moment(),
+                            empty_moment(),
                             lambda acc, x: merge_moments(acc, _as_moment(x)),
                         ).alias("ob"),
                     ),
@@ -318,7 +318,7 @@ def leave_one_out_moments(rows: DataFrame, hot: DataFrame) -> DataFrame:
         "customer_id",
         "transaction_id",
         "k_rows",
-        merge_moments(merge_moments(_as_moment(F.col("pre")), _as_moment(F.col("suf"))), F.coalesce(F.col("ob"), _empty_moment())).alias("loo"),
+        merge_moments(merge_moments(_as_moment(F.col("pre")), _as_moment(F.col("suf"))), F.coalesce(F.col("ob"), empty_moment())).alias("loo"),
     )
     return merged
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.config import SkewParams
@@ -77,3 +77,15 @@ def hot_customers(customer_rows: DataFrame, skew: SkewParams) -> DataFrame:
 def split_bucket(splits: Column, key: Column) -> Column:
     """Bucket of a row within its customer: a hash of `key` over the customer's splits, 0 when not split."""
     return F.when(splits > 1, F.pmod(F.xxhash64(key), splits.cast("long")).cast("int")).otherwise(F.lit(0))
+
+
+def with_time_chunks(rows: DataFrame, hot: DataFrame, skew: SkewParams) -> DataFrame:
+    """`rows` with `chunk`: a hot customer's timeline cut at full hours into chunks of about `rows_per_split` rows."""
+    hour = F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("ts")) / 3.6e9)
+    rows = rows.withColumn("hour", hour)
+    earlier = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.join(hot, "customer_id").groupBy("customer_id", "hour").agg(F.count(F.lit(1)).alias("n"))
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    chunks = hours.select("customer_id", "hour", F.floor(before / skew.rows_per_split).cast("int").alias("chunk"))
+    chunks = broadcast_if_small(chunks, skew.max_broadcast_keys)
+    return rows.join(chunks, ["customer_id", "hour"], "left").withColumn("chunk", F.coalesce("chunk", F.lit(0)))

@@ -30,6 +30,7 @@ from payrisk.operators.profiles import (
 )
 from payrisk.operators.skew import stage
 from payrisk.operators.temporal import hour_source, resolved_hour, with_temporal
+from payrisk.plans import evaluation
 from payrisk.plans import requests as request_plans
 from payrisk.plans import scoring
 from payrisk.plans import stores
@@ -533,6 +534,11 @@ def backtest(spark, data_dir):
     return reports.backtest_rollup(decided.select("action", F.col("hidden_label").alias("is_fraud")))
 
 
+def evaluate_point_in_time(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return evaluation.evaluate_point_in_time(t.history(), t.locations())
+
+
 def feed_quality_report(spark, data_dir):
     t = Tables(spark, data_dir)
     return reports.feed_quality_report(t.raw("card_txns"), t.raw("upi_txns"), t.raw("txn_history"))

@@ -39,11 +39,15 @@ SIGNAL_COLUMNS = (
 
 def signals(targets: DataFrame, index: HistoryIndex) -> DataFrame:
     """Profiles and every signal column for each target row (no labels yet)."""
+    return signals_of_profiles(attach_profiles(targets, index), index)
+
+
+def signals_of_profiles(df: DataFrame, index: HistoryIndex, same_time: bool = True) -> DataFrame:
+    """Every signal column for rows that have their profiles; `same_time` is that of `previous_located`."""
     config = index.config
-    df = attach_profiles(targets, index)
     df = with_behavioral(df, config)
     df = with_temporal(df, config)
-    df = with_geo(df, index)
+    df = with_geo(df, index, same_time)
     df = with_device(df, config)
     return df
 

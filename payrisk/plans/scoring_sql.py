@@ -42,6 +42,9 @@ def _country(c: str) -> str:
     return f"CASE WHEN {s} IS NOT NULL AND {s} NOT IN ('', 'UNKNOWN') THEN {s} END"
 
 
+#: Which rows are the history of a scored one.
+_HISTORY = "h.customer_id = t.customer_id AND h.transaction_id <> t.transaction_id"
+
 SIGNALS_CTE = f"""
 {NORMALIZED_CTE},
 t AS (
@@ -57,7 +60,7 @@ h AS (
   WHERE n.customer_id IS NOT NULL
 ),
 pairs AS (
-  SELECT t.rid, h.* FROM t JOIN h ON h.customer_id = t.customer_id AND h.transaction_id <> t.transaction_id
+  SELECT t.rid, h.* FROM t JOIN h ON {_HISTORY}
 ),
 amt AS (
   SELECT rid, count(*) AS history_rows, count(amount) AS m, avg(amount) AS mean_amount,
@@ -262,3 +265,22 @@ SELECT transaction_id, composite_risk, risk_score, confidence,
                    ELSE 'Manual Review Recommended' END AS verdict
 FROM scored
 """
+
+EVALUATE_POINT_IN_TIME_SQL = f"""
+WITH {SIGNALS_CTE.replace(_HISTORY, _HISTORY + " AND h.ts < t.ts")},
+months AS (
+  SELECT date_trunc('month', ts)::DATE AS month, count(*) AS evaluated, count(*) FILTER (is_fraud = 1) AS frauds,
+         count(*) FILTER (action = 'BLOCK') AS flagged, count(*) FILTER (action = 'REVIEW') AS reviewed,
+         count(*) FILTER (action = 'BLOCK' AND is_fraud = 1) AS true_blocks
+  FROM scored WHERE ts IS NOT NULL AND is_fraud IN (0, 1) GROUP BY ALL
+)
+SELECT *, true_blocks / nullif(flagged, 0) AS precision, true_blocks / nullif(frauds, 0) AS recall, reviewed / evaluated AS review_rate,
+       coalesce(true_blocks / nullif(flagged, 0) >= 0.85 AND true_blocks / nullif(frauds, 0) >= 0.75, false) AS meets_target
+FROM months
+"""
+
+EARLIER_SCORES_SQL = f"""
+WITH {SIGNALS_CTE.replace(_HISTORY, _HISTORY + " AND h.ts < t.ts")}
+SELECT transaction_id, ts, history_rows::BIGINT AS history_rows, behavioral_risk, temporal_risk, geo_risk, device_risk, action
+FROM scored WHERE ts IS NOT NULL
+"""
