@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _TURNS = "array<struct<role:string,text:string>>"
 
 
+def read_json(text: Column, schema: str) -> Column:
+    """A JSON value of any length; by default Spark gives null for values with strings of over 20 million characters."""
+    return F.from_json(text, schema, {"maxStringLen": str(2**31 - 1)})
+
+
 @dataclass(frozen=True)
 class Layout:
     """How a record layout maps to turns.
@@ -32,10 +37,10 @@ class Layout:
 
     def extract(self, record: Column) -> Column:
         if not self.turns:
-            read = [F.struct(F.lit(role).alias("role"), F.coalesce(F.get_json_object(record, f"$['{field}']"), F.lit("")).alias("text")) for role, field in self.fields]
+            read = [F.struct(F.lit(role).alias("role"), F.coalesce(F.try_element_at(read_json(record, "map<string,string>"), F.lit(field)), F.lit("")).alias("text")) for role, field in self.fields]
             return F.array(*read).cast(_TURNS)
         schema = f"array<struct<`{self.role}`:string,`{self.text}`:string>>"
-        items = F.from_json(F.get_json_object(record, f"$.{self.turns}"), schema)
+        items = read_json(F.try_element_at(read_json(record, "map<string,string>"), F.lit(self.turns)), schema)
 
         def named(role: Column) -> Column:
             found = role
@@ -68,9 +73,9 @@ def fingerprint(record: Column, lists: tuple[str, ...] = ()) -> Column:
     names = F.json_object_keys(record)
 
     def below(name: Column) -> Column:
-        value = F.try_element_at(F.from_json(record, "map<string,string>"), name)
+        value = F.try_element_at(read_json(record, "map<string,string>"), name)
         first = F.call_function("get_json_object", record, F.concat(F.lit("$['"), name, F.lit("'][0]")))  # null for a text
-        items = F.when(name.isin(*lists) | first.isNotNull(), F.from_json(value, "array<map<string,string>>"))
+        items = F.when(name.isin(*lists) | first.isNotNull(), read_json(value, "array<map<string,string>>"))
         return F.concat(
             F.array(name),
             F.coalesce(F.transform(F.array_distinct(F.flatten(F.transform(items, F.map_keys))), lambda k: F.concat(name, F.lit("[]."), k)), F.array().cast("array<string>")),

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.storage import save
+from payrisk.llm.storage import number_rows, save
 from payrisk.llm.words import text_groups
 
 #: Number of buckets that byte trigrams are hashed to.
@@ -160,7 +160,8 @@ def identify_language(
 
 
 def keep_identified(docs: DataFrame, **settings) -> DataFrame:
-    """The documents whose language is told; their feed's `lang` and `source` serve as declared language and host."""
-    known = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    rejected = save(identify_language(known, **settings).where("language is null").select("doc_id").distinct(), "no-language")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows whose language is told, each by its own text; the feed's `lang` and `source` serve as declared language and host."""
+    numbered, row = number_rows(docs)
+    known = numbered.select(F.col(row).alias("doc_id"), "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
+    rejected = save(identify_language(known, **settings).where("language is null").select(F.col("doc_id").alias(row)), "no-language")
+    return numbered.join(rejected, row, "left_anti").select(docs.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from payrisk.llm.storage import save, unused
+from payrisk.llm.storage import number_rows, save, unused
 
 
 def _shares(weights: DataFrame, round_blocks: int) -> DataFrame:
@@ -141,8 +141,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65
 def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
     """All documents, range-partitioned and sorted by their slot, so that written files follow the mixture.
 
-    Rows that repeat a doc_id share a slot; those without a doc_id have none and come first.
+    Every row has a place of its own, whatever its doc_id.
     """
     slot, place = (unused(c, docs.columns) for c in ("slot", "place"))
-    order = mix(docs, **settings).select("doc_id", F.col("slot").alias(slot), F.col("place").alias(place)).dropDuplicates(["doc_id"])
-    return docs.join(order, "doc_id", "left").repartitionByRange(slot, place, F.xxhash64("text")).sortWithinPartitions(slot, place).select(docs.columns)
+    numbered, row = number_rows(docs)
+    order = mix(numbered.select(F.col(row).alias("doc_id"), "source", "text"), **settings)
+    order = order.select(F.col("doc_id").alias(row), F.col("slot").alias(slot), F.col("place").alias(place))
+    return numbered.join(order, row).repartitionByRange(slot, place, F.xxhash64("text")).sortWithinPartitions(slot, place).select(docs.columns)

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.components import connected_components
 from payrisk.llm.storage import save
 from payrisk.llm.vectors import distinct_vectors, matrix, usable_vectors
+from payrisk.operators.components import connected_components
 
 
 def learn_rotation(sample: np.ndarray, bits: int, seed: int, steps: int = 30) -> np.ndarray:
@@ -146,6 +146,6 @@ def near_duplicate_vectors(
         .select("vector", (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links"), F.coalesce("component_id", "class_id").alias("component_id"))
     )
     linked = usable.join(judged, "vector").select("vec_id", "n_links", "component_id")
-    alone = vectors.select("vec_id").join(usable.select("vec_id").distinct(), "vec_id", "left_anti")
+    alone = vectors.select("vec_id").exceptAll(usable.select("vec_id"))
     rest = alone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return linked.unionByName(rest).withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -144,7 +144,8 @@ def nearest_neighbours(
     nodes = save(classes.withColumn("shard", shard).select("shard", numbered.alias("node"), "class_id", "vector"), "nodes")
     graph = build_graph(nodes.select("shard", "node", "vector"), width=width, seed=seed)
 
-    asked = save(usable_vectors(queries).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "queries")
+    one = usable.first()
+    asked = save(usable_vectors(queries, len(one.vector) if one else 0).dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")), "queries")
     blocks = max(1, -(-asked.count() // query_rows))
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int")
     every_shard, every_block = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shards, blocks))

@@ -237,10 +237,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, shortest: int =
     Every word is cut, with the white space after it, that a window of `window` words covers
     whose words also start earlier (see `repeated_windows`). Words are runs without ASCII
     white space; all windows are judged on the text as given. A text of fewer words, an empty
-    or a null text stays as it is (n_words 0 for null). Rows that repeat a doc_id count as
-    that one document, each cleaned at the positions found for the id. Columns named n_words
+    or a null text stays as it is (n_words 0 for null). Rows that repeat a doc_id are documents of
+    their own, one after the other; those without a doc_id come last. Columns named n_words
     or n_removed are replaced; an empty table gives an empty one.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return _clean(docs, window, shortest)
+    row, named = unused("row_number", docs.columns), unused("named", docs.columns)
+    order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+    numbered = save(docs.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(row, F.monotonically_increasing_id()), "documents-in-order")
+    cleaned = _clean(numbered.withColumnsRenamed({"doc_id": named, row: "doc_id"}), window, shortest)
+    return cleaned.drop("doc_id").withColumnRenamed(named, "doc_id").select(*(c for c in docs.columns if c not in ("n_words", "n_removed")), "n_words", "n_removed")
+
+
+def _clean(docs: DataFrame, window: int, shortest: int) -> DataFrame:
+    """`remove_repeated_passages` for rows with a doc_id of their own."""
     found = repeated_windows(docs, window, shortest)
     kept = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     repeated = unused("repeated", kept)

@@ -10,8 +10,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.components import connected_components
-from payrisk.llm.storage import save, unused
+from payrisk.llm.storage import number_rows, save
+from payrisk.operators.components import connected_components
 
 BITS = 64
 
@@ -135,8 +135,7 @@ def keep_first_of_group(docs: DataFrame, **settings) -> DataFrame:
     Rows are told apart by a number of their own, so copies with the same doc_id or none go,
     and different texts that share a doc_id are judged each. Rows without a doc_id come last.
     """
-    row = unused("row_number", docs.columns)
-    numbered = save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    numbered, row = number_rows(docs)
     groups = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), **settings).select(F.col("doc_id").alias(row), "component_id")
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id"), F.col(row))
     first = numbered.select("doc_id", row).join(groups, row).groupBy("component_id").agg(F.min(order)[row].alias(row))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from payrisk.session import work_path
 
@@ -41,3 +42,9 @@ def unused(name: str, columns: list[str]) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs`, saved, with a number for every row, and that column's name: it tells rows apart whatever their ids are."""
+    row = unused("row_number", docs.columns)
+    return save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row

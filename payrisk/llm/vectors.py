@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable_vectors(vectors: DataFrame) -> DataFrame:
+def usable_vectors(vectors: DataFrame, length: int | None = None) -> DataFrame:
     """(vec_id, vector as array of doubles) of the rows whose `embedding` can be compared.
 
     Left out are null and zero vectors, those with null or non-finite components, and those
-    of another length than most (of the shorter length if two are as frequent).
+    of another length than `length`, by default that of most (the shorter if two are as frequent).
     """
     vector = F.transform(F.col("embedding").cast("array<double>"), lambda x: x + F.lit(0.0))
     sound = vectors.select("vec_id", vector.alias("vector")).where(
         F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)
     )
-    usual = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    return sound.where(F.size("vector") == (usual.length if usual else 0))
+    if length is None:
+        usual = sound.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+        length = usual.length if usual else 0
+    return sound.where(F.size("vector") == length)
 
 
 def distinct_vectors(usable: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Odd multipliers of the polynomial hashes of a word's bytes and of a window's words.
-BYTE_FACTOR, WORD_FACTOR = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F
+#: Odd multiplier of the polynomial hash of a window's words.
+WORD_FACTOR = 0xC2B2AE3D27D4EB4F
 #: Bytes hashed at a time; longer texts are cut at white space.
 BLOCK = 1 << 20
 
@@ -24,6 +24,27 @@ def _powers(factor: int, length: int) -> np.ndarray:
     return np.multiply.accumulate(powers)
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each of some others that looks random."""
+    for shift, times in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values = (values ^ (values >> np.uint64(shift))) * np.uint64(times)
+    return values ^ (values >> np.uint64(31))
+
+
+def _word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every word: the mixed sum of random numbers, one for each byte at its place in the word.
+
+    Powers of one factor would not do: modulo 2**64 some patterns of two letters cancel for all factors.
+    """
+    lengths = ends - starts
+    at = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    sums = np.zeros(len(at) + 1, np.uint64)
+    letters = block[at + np.repeat(starts, lengths)].astype(np.uint64)
+    np.cumsum(_mixed((at.astype(np.uint64) << np.uint64(8) | letters) + np.uint64(0x9E3779B97F4A7C15)), out=sums[1:])
+    last = np.cumsum(lengths)
+    return _mixed(sums[last] - sums[last - lengths] + lengths.astype(np.uint64))
+
+
 def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int) -> np.ndarray:
     """Mixed polynomial hash of values[start:end] for every span, modulo 2**64."""
     size = 1 << max(10, int(len(values)).bit_length())
@@ -31,9 +52,7 @@ def _spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, factor: int
     np.cumsum(values * _powers(factor, size)[: len(values)], out=sums[1:])
     found = (sums[ends] - sums[starts]) * _powers(pow(factor, -1, 1 << 64), size)[starts]
     found += (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    for shift, times in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        found = (found ^ (found >> np.uint64(shift))) * np.uint64(times)
-    return found ^ (found >> np.uint64(31))
+    return _mixed(found)
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -55,7 +74,7 @@ def split_words(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inside[1:-1] = ~_SPACE[block]
         edges = np.flatnonzero(np.diff(inside))
         starts, ends = edges[::2], edges[1::2]
-        parts.append((starts + at, ends + at, _spans(block.astype(np.uint64) + np.uint64(1), starts, ends, BYTE_FACTOR)))
+        parts.append((starts + at, ends + at, _word_hashes(block, starts, ends)))
         at = end
     if not parts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)

@@ -89,3 +89,13 @@ def test_longest_fitting_rule_wins(spark):
     found = judge_addresses(pages, spark.createDataFrame(rules, "host string, path string, verdict string"))
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found.collect()} == {k: judge(u) for k, u in enumerate(urls)}
     assert judge_addresses(pages.where("false"), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
+
+
+def test_very_long_texts_are_kept(spark):
+    """A text longer than a JSON parser takes by default, in turn lists and in prompt pairs."""
+    long = F.concat(F.repeat(F.lit("<turn é"), 3_000_000), F.lit("end"))
+    turns = spark.range(1).select(F.lit(1).alias("conv_id"), F.lit(0).alias("turn"), F.lit("assistant").alias("role"), long.alias("text"))
+    pair = spark.range(1).select(F.lit(2).alias("conv_id"), F.to_json(F.struct(F.lit("q").alias("prompt"), long.alias("completion"))).alias("record"))
+    found = format_chats(records_of_turns(turns).unionByName(pair)).select("conv_id", F.element_at(read_turns(F.col("formatted")), -1)["text"].alias("text"))
+    assert {r.conv_id: r.same for r in found.select("conv_id", (F.col("text") == long).alias("same")).collect()} == {1: True, 2: True}
+    assert records_of_turns(turns.where("false")).count() == 0

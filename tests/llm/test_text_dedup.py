@@ -111,3 +111,19 @@ def test_very_long_texts_and_words(spark):
     docs = spark.createDataFrame([(1, long), (2, "start " + long)], "doc_id long, text string")
     found = {r.doc_id: (r.n_words, r.n_removed, r.size) for r in remove_repeated_passages(docs).select("*", F.length("text").alias("size")).collect()}
     assert found == {1: (300_001, 0, len(long)), 2: (300_002, 300_001, 6)}
+
+
+def test_patterns_of_two_letters_are_told_apart(spark):
+    """Long words in which two letters follow the parity of set bits: powers of any factor cancel for them."""
+    one = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    other = "".join("ba"[k.bit_count() % 2] for k in range(2048))
+    shared = [f"w{k}" for k in range(19)]
+    docs = spark.createDataFrame([(1, " ".join([*shared, one])), (2, " ".join([*shared, other]))], "doc_id long, text string")
+    assert [r.n_removed for r in remove_repeated_passages(docs).collect()] == [0, 0]
+
+
+def test_passages_are_cut_by_row_whatever_the_ids(spark):
+    passage, one, other = (" ".join(f"{name}{k}" for k in range(40)) for name in "pxy")
+    rows = [(1, passage), (2, f"{one} {passage}"), (2, other), (None, f"short {passage}"), (None, None)]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 9, (r.text or "").strip(), r.n_removed) for r in found.collect()) == [(1, passage, 0), (2, one, 40), (2, other, 0), (9, "", 0), (9, "short", 40)]

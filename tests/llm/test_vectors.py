@@ -90,3 +90,14 @@ def test_search_finds_the_nearest(spark, vectors):
     few = frame.where("vec_id < 20")
     assert nearest_neighbours(few, few, k=5).count() == 6
     assert nearest_neighbours(frame.where("false"), frame).count() == 0
+
+
+def test_odd_rows_beside_usable_ones(spark):
+    """A null vector under an id that has a usable one, and a query of another length than the candidates."""
+    rows = [(1, [1.0, 0.0]), (1, None), (2, [1.0, 0.01]), (3, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = near_duplicate_vectors(vectors).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 0, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]
+    queries = spark.createDataFrame([(8, [1.0, 0.0, 0.0]), (9, [0.0, 2.0])], "vec_id long, embedding array<float>")
+    assert {(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(vectors, queries, k=1).collect()} == {(9, 1, 3)}
+    assert nearest_neighbours(vectors, queries.where("vec_id = 8")).count() == 0
