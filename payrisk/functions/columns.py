@@ -22,7 +22,7 @@ HISTORY_TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}
 # Request timestamps may also carry a zone offset or 'Z', which is dropped (wall clock kept).
 REQUEST_TS_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 )
 
 

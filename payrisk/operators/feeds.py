@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from payrisk import schema as S
 from payrisk.config import BROWSER_CODES, CARD_CODES, DEVICE_TYPE_CODES, PAYMENT_CODES
+from payrisk.operators.as_of import latest_fact
 
 SNAPSHOT_ATTRIBUTES = (
     "accountCity", "accountState", "accountCountry", "accountAge", "isUserRegistered", "numPaymentRejects1dPerUser",
@@ -64,13 +65,23 @@ def cohort_transactions(labelled: DataFrame, cohort: DataFrame, n: int = 20) ->
     return labelled.join(F.broadcast(first_accounts(cohort, n)), "accountID", "left_semi")
 
 
+def eight_digits(date: Column) -> Column:
+    """Whether a number can be read as yyyyMMdd."""
+    return date.between(10_000_000, 99_999_999)
+
+
+def valid_date(date: Column) -> Column:
+    """A yyyyMMdd integer as DATE; null for null and for dates that don't exist."""
+    return F.to_date(assemble_event_time(date, F.lit(0)))
+
+
 def assemble_event_time(date: Column, time: Column) -> Column:
     """yyyyMMdd and unpadded HHmmss integers as TIMESTAMP_NTZ; impossible dates or times give null."""
     d = date.cast("long")
     t = time.cast("long")
     valid_t = (t >= 0) & (t <= 235959) & (t % 100 < 60)
     return F.when(
-        valid_t,
+        valid_t & eight_digits(d),
         F.try_make_timestamp_ntz(
             (d / 10000).cast("int"),
             ((d / 100) % 100).cast("int"),
@@ -87,6 +98,18 @@ def _decode(c: Column, book) -> Column:
     return F.coalesce(F.try_element_at(table, c), F.lit("Unknown"))
 
 
+def account_at_transaction(labelled: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every labelled card row with the attributes of its account known on its date.
+
+    That is the snapshot with the latest date not after the transaction's; one of the same day counts, and of
+    several with that date one is taken as a whole. Dates that are null or don't exist match nothing.
+    Repeated rows stay; without a snapshot, `snapshot_date` and the attributes are null.
+    """
+    days = [F.unix_date(valid_date(F.col("transactionDate")))] * 2
+    known = latest_fact(labelled, accounts.select("accountID", "transactionDate", *SNAPSHOT_ATTRIBUTES), *days, "accountID", 7)
+    return known.select(*labelled.columns, F.col("fact.transactionDate").alias("snapshot_date"), *(f"fact.{c}" for c in SNAPSHOT_ATTRIBUTES))
+
+
 def decode_categories(card: DataFrame) -> DataFrame:
     return card.withColumns(
         {

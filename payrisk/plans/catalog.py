@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS
 from payrisk.functions.finite import null_non_finite
-from payrisk.operators import curate, feeds, links, reports, velocity
+from payrisk.operators import curate, feeds, links, reports, service_levels, velocity
 from payrisk.operators.behavioral import amount_mean, amount_sd, with_behavioral
 from payrisk.operators.decision import signal_contributions, with_explanation, rule_scorecard as scorecard
 from payrisk.operators.device import with_device
@@ -36,7 +36,7 @@ from payrisk.plans import scoring
 from payrisk.plans import stores
 from payrisk.session import work_path
 from payrisk.sources.history import normalize_transactions, read_table
-from payrisk.sources.requests import EXPANDED_COLUMNS, VALIDATED_COLUMNS, expand_short_requests, validate_requests
+from payrisk.sources.requests import EXPANDED_COLUMNS, VALIDATED_COLUMNS, expand_short_requests, validate_any_route, validate_requests
 
 
 class Tables:
@@ -363,6 +363,11 @@ def score_short_requests(spark, data_dir):
     return out.select("request_id", "transaction_id", "customer_id", "composite_risk", "risk_score", "confidence", "status", "pipeline_used")
 
 
+def service_level_report(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return service_levels.service_level_report(validate_any_route(t.raw("check_requests")), t.raw("verdict_replies"))
+
+
 def null_non_finite_job(spark, data_dir):
     return null_non_finite(Tables(spark, data_dir).raw("model_assessments"))
 
@@ -408,6 +413,12 @@ def conform_card_feed(spark, data_dir):
     return feeds.conform_card_feed(e)
 
 
+def account_at_transaction(spark, data_dir):
+    card, fraud, accounts = _card(Tables(spark, data_dir))
+    known = feeds.account_at_transaction(feeds.label_fraud(card, fraud), accounts)
+    return known.select("transactionID", "accountID", "transactionDate", "is_fraud", "snapshot_date", *feeds.SNAPSHOT_ATTRIBUTES)
+
+
 def fraud_cohort(spark, data_dir):
     card, fraud, _ = _card(Tables(spark, data_dir))
     return feeds.fraud_cohort(feeds.label_fraud(card, fraud))

@@ -131,6 +131,8 @@ def _parsed_field(f: Field) -> tuple[Column, Column, Column]:
 
 
 def _validate(requests: DataFrame, fields: tuple) -> DataFrame:
+    # A JSON object may repeat a key; the last one counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = parse_one_json(F.col("body"))
     parsed = requests.withColumn("_v", v)
     extracted = parsed.select(
@@ -193,6 +195,18 @@ def expand_short_requests(requests: DataFrame) -> DataFrame:
     return df
 
 
+def validate_any_route(requests: DataFrame) -> DataFrame:
+    """Requests of every route with `valid`, `errors` and their parsed fields; unknown routes are invalid."""
+    other = requests.where(~F.col("route").isin("check", "transaction") | F.col("route").isNull()).withColumns(
+        {"valid": F.lit(False), "errors": F.array(F.lit("route"))}
+    )
+    return (
+        validate_requests(requests)
+        .unionByName(expand_short_requests(requests), allowMissingColumns=True)
+        .unionByName(other, allowMissingColumns=True)
+    )
+
+
 def as_transactions(validated: DataFrame) -> DataFrame:
     """Valid requests in the canonical transaction shape used by scoring (text booleans parsed)."""
     return (

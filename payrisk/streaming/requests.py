@@ -17,7 +17,7 @@ from payrisk.operators.profiles import HistoryIndex
 from payrisk.operators.skew import stage
 from payrisk.plans.requests import score_valid_requests
 from payrisk.sources.audit import AUDIT_OPTIONS, audit_records
-from payrisk.sources.requests import expand_short_requests, validate_requests
+from payrisk.sources.requests import validate_any_route, validate_requests
 
 REQUEST_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
@@ -37,18 +37,6 @@ def read_request_stream(spark: SparkSession, landing: str, files_per_batch: int
     )
 
 
-def validate_any_route(requests: DataFrame) -> DataFrame:
-    """Requests of every route with `valid`, `errors` and their parsed fields; unknown routes are invalid."""
-    other = requests.where(~F.col("route").isin("check", "transaction") | F.col("route").isNull()).withColumns(
-        {"valid": F.lit(False), "errors": F.array(F.lit("route"))}
-    )
-    return (
-        validate_requests(requests)
-        .unionByName(expand_short_requests(requests), allowMissingColumns=True)
-        .unionByName(other, allowMissingColumns=True)
-    )
-
-
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
