@@ -16,6 +16,8 @@ _ACCEPTED = "request_id long, route string, transaction_id string, received_at t
 _REPLIES = "transaction_id string, replied_at timestamp"
 #: The request_id of the row that ends the input.
 _END = -1
+#: What its reply answers; a reply to nothing would be dropped before it moves the watermark.
+_NO_TRANSACTION = "\0"
 
 
 def match_replies(requests: DataFrame, replies: DataFrame, limit_seconds: int = 120, lateness: str = "1 minute") -> DataFrame:
@@ -50,4 +52,4 @@ def end_input(spark: SparkSession, accepted: str, replies: str) -> None:
     asked, told = spark.read.schema(_ACCEPTED).parquet(accepted), spark.read.schema(_REPLIES).parquet(replies)
     latest = asked.select(F.col("received_at").alias("at")).unionByName(told.select(F.col("replied_at").alias("at"))).agg((F.max("at") + F.expr("INTERVAL 1 DAY")).alias("at"))
     latest.select(F.lit(_END).cast("long").alias("request_id"), F.lit("end").alias("route"), F.lit(None).cast("string").alias("transaction_id"), F.col("at").alias("received_at")).write.mode("overwrite").parquet(f"{accepted}/batch={2**31 - 1}")
-    latest.select(F.lit(None).cast("string").alias("transaction_id"), F.col("at").alias("replied_at")).write.mode("append").parquet(replies)
+    latest.select(F.lit(_NO_TRANSACTION).alias("transaction_id"), F.col("at").alias("replied_at")).write.mode("append").parquet(replies)
