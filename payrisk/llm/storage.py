@@ -45,6 +45,11 @@ def unused(name: str, columns: list[str]) -> str:
 
 
 def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
-    """`docs`, saved, with a number for every row, and that column's name: it tells rows apart whatever their ids are."""
+    """`docs` with a number for every row, and that column's name.
+
+    That is the doc_id where it tells all rows apart. Otherwise rows are counted, and saved with their numbers.
+    """
     row = unused("row_number", docs.columns)
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(row, F.col("doc_id").cast("long")), row
     return save(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-rows"), row
