@@ -16,6 +16,10 @@ from payrisk.config import DEFAULT_CONFIG, DIMENSIONS, Bands
 from payrisk.operators.decision import label
 
 
+#: What the trace says where no reply could be used.
+FALLBACK_NOTE = "Verdict reply unusable; label rule applied"
+
+
 def latest_assessments(assessments: DataFrame) -> DataFrame:
     """Latest assessment per (transaction_id, dimension) for the four known dimensions."""
     dim = F.lower(F.trim(F.col("dimension")))
@@ -94,7 +98,7 @@ def apply_verdicts(decided: DataFrame, replies: DataFrame) -> DataFrame:
         df = df.withColumn(
             "trace",
             F.when(use, F.col("trace")).otherwise(
-                F.concat(F.col("trace"), F.array(F.lit("Verdict reply unusable; label rule applied")))
+                F.concat(F.col("trace"), F.array(F.lit(FALLBACK_NOTE)))
             ),
         )
     return df.drop("_reply")

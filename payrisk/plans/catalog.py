@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS
 from payrisk.functions.finite import null_non_finite
-from payrisk.operators import curate, feeds, links, reports, service_levels, velocity
+from payrisk.operators import curate, feeds, links, losses, patterns, reports, service_levels, velocity
 from payrisk.operators.behavioral import amount_mean, amount_sd, with_behavioral
 from payrisk.operators.decision import signal_contributions, with_explanation, rule_scorecard as scorecard
 from payrisk.operators.device import with_device
@@ -30,7 +30,7 @@ from payrisk.operators.profiles import (
 )
 from payrisk.operators.skew import stage
 from payrisk.operators.temporal import hour_source, resolved_hour, with_temporal
-from payrisk.plans import evaluation
+from payrisk.plans import decisions, evaluation
 from payrisk.plans import requests as request_plans
 from payrisk.plans import scoring
 from payrisk.plans import stores
@@ -368,6 +368,15 @@ def service_level_report(spark, data_dir):
     return service_levels.service_level_report(validate_any_route(t.raw("check_requests")), t.raw("verdict_replies"))
 
 
+def decide_with_models(spark, data_dir):
+    t = Tables(spark, data_dir)
+    decided = decisions.decide_with_models(
+        t.raw("check_requests"), t.history(), t.locations(), t.raw("model_assessments"), t.raw("verdict_replies"),
+        audit_path=work_path(spark, "audit"), quarantine_path=work_path(spark, "quarantine"),
+    )
+    return null_non_finite(decided.select(*decisions.DECISION_COLUMNS))
+
+
 def null_non_finite_job(spark, data_dir):
     return null_non_finite(Tables(spark, data_dir).raw("model_assessments"))
 
@@ -575,6 +584,22 @@ def approx_distinct_devices(spark, data_dir):
     return reports.approx_distinct_devices(Tables(spark, data_dir).history(staged=False))
 
 
+def fraud_losses(spark, data_dir):
+    return losses.fraud_losses(Tables(spark, data_dir).history(staged=False))
+
+
+def card_testing(spark, data_dir):
+    card, fraud, _ = _card(Tables(spark, data_dir))
+    return patterns.card_testing(feeds.label_fraud(card, fraud))
+
+
+def shared_device_use(spark, data_dir):
+    t = Tables(spark, data_dir)
+    columns = ("customer_id", "device_id", "ts")
+    requests = stage(validate_any_route(t.raw("check_requests")).where("valid").select(*columns), "valid-requests")
+    return patterns.shared_device_use(t.history(staged=False).select(*columns).unionByName(requests))
+
+
 def linked_customers(spark, data_dir):
     return links.linked_customers(Tables(spark, data_dir).history())
 
