@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 _ACCEPTED = "request_id long, route string, transaction_id string, received_at timestamp"
 _REPLIES = "transaction_id string, replied_at timestamp"
-#: The request_id of the row that ends the input.
-_END = -1
+#: The route of the row that ends the input.
+_END = "end"
 #: What its reply answers; a reply to nothing would be dropped before it moves the watermark.
 _NO_TRANSACTION = "\0"
 
@@ -38,7 +38,7 @@ def start_matching_stream(spark: SparkSession, accepted: str, replies: str, out:
     """Read both tables as they grow and write each request once, with its reply or as timed out."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("request_id") != _END).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        batch.where(F.col("route") != _END).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
     found = match_replies(spark.readStream.schema(_ACCEPTED).parquet(accepted), spark.readStream.schema(_REPLIES).parquet(replies), limit_seconds)
     return (
@@ -51,5 +51,5 @@ def end_input(spark: SparkSession, accepted: str, replies: str) -> None:
     """Add a row to both tables, a day after the latest of either, so that the next run settles all waiting requests."""
     asked, told = spark.read.schema(_ACCEPTED).parquet(accepted), spark.read.schema(_REPLIES).parquet(replies)
     latest = asked.select(F.col("received_at").alias("at")).unionByName(told.select(F.col("replied_at").alias("at"))).agg((F.max("at") + F.expr("INTERVAL 1 DAY")).alias("at"))
-    latest.select(F.lit(_END).cast("long").alias("request_id"), F.lit("end").alias("route"), F.lit(None).cast("string").alias("transaction_id"), F.col("at").alias("received_at")).write.mode("overwrite").parquet(f"{accepted}/batch={2**31 - 1}")
+    latest.select(F.lit(0).cast("long").alias("request_id"), F.lit(_END).alias("route"), F.lit(None).cast("string").alias("transaction_id"), F.col("at").alias("received_at")).write.mode("overwrite").parquet(f"{accepted}/batch={2**31 - 1}")
     latest.select(F.lit(_NO_TRANSACTION).alias("transaction_id"), F.col("at").alias("replied_at")).write.mode("append").parquet(replies)
