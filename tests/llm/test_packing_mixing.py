@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 
@@ -70,19 +71,25 @@ def test_best_fit_equals_a_scan_of_all_bins():
     assert all(64 - offsets[item] == space for item, space in expected.items())
 
 
-def test_every_slot_is_within_a_block_of_the_targets(spark):
-    rows = [(k, "x" * 9, "abcd"[min(3, k % 7)]) for k in range(4_000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    weights = {"a": 5.0, "b": 2.0, "c": 2.0, "d": 1.0}
-    found = mix(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_chars=40, round_blocks=20).collect()
-    assert sorted(r.doc_id for r in found) == list(range(4_000))
+@pytest.mark.parametrize("weights", [
+    {"a": 5.0, "b": 2.0, "c": 2.0, "d": 1.0}, {"a": 1.0, "b": 2.0}, {"a": 1.0, "b": math.e},
+    {**dict.fromkeys("abcdefgh", 0.11), "i": 0.07, "j": 0.03, "k": 0.02},
+])
+def test_every_slot_is_within_a_block_of_the_targets(spark, weights):
+    """Up to the slot in which the first source runs out."""
+    total = sum(weights.values())
+    sizes = {s: int(9_000 * w / total) + 40 * k for k, (s, w) in enumerate(weights.items())}
+    docs = spark.createDataFrame([(s, k) for s, n in sizes.items() for k in range(n)], "source string, k int")
+    docs = docs.select(F.concat("source", "k").alias("doc_id"), "source", F.lit("x" * 9).alias("text"))
+    found = mix(docs, spark.createDataFrame(list(weights.items()), "source string, weight double"), block_chars=10, round_blocks=64).collect()
+    assert sorted(r.slot for r in found) == list(range(sum(sizes.values())))
     taken = {r.slot: r.source for r in found}
-    blocks = {s: len({r.block for r in found if r.source == s}) for s in weights}
-    assert sorted(taken) == list(range(sum(blocks.values())))
     done = dict.fromkeys(weights, 0)
-    for slot in range(int(min(blocks[s] / w for s, w in weights.items()) * 10) // 20 * 20):
+    full = math.ceil(min(sizes[s] * total / w for s, w in weights.items())) - 1
+    assert full > 8_900
+    for slot in range(full):
         done[taken[slot]] += 1
-        assert all(abs(done[s] - (slot + 1) * w / 10) < 1 for s, w in weights.items()), (slot, done)
+        assert all(abs(done[s] - (slot + 1) * w / total) < 1 for s, w in weights.items()), (slot, done)
     for s in weights:
         own = sorted((r for r in found if r.source == s), key=lambda r: r.place)
         assert [r.place for r in own] == list(range(0, 10 * len(own), 10))
