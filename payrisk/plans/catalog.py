@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS
 from payrisk.functions.finite import null_non_finite
-from payrisk.operators import curate, feeds, links, losses, patterns, reports, service_levels, velocity
+from payrisk.operators import activity, country_use, curate, feeds, links, losses, monitoring, patterns, reports, scorers, service_levels, velocity
 from payrisk.operators.behavioral import amount_mean, amount_sd, with_behavioral
 from payrisk.operators.decision import signal_contributions, with_explanation, rule_scorecard as scorecard
 from payrisk.operators.device import with_device
@@ -377,6 +377,24 @@ def decide_with_models(spark, data_dir):
     return null_non_finite(decided.select(*decisions.DECISION_COLUMNS))
 
 
+def score_with_added_scorers(spark, data_dir):
+    t = Tables(spark, data_dir)
+    scored = request_plans.check_fraud_requests(t.raw("check_requests"), t.history(), t.locations(), quarantine_path=work_path(spark, "quarantine"))
+    out = scorers.with_added_scorers(scored, t.raw("model_assessments"))
+    return out.select("request_id", "transaction_id", "added", "composite_risk", "decision", "action")
+
+
+def review_reduction_report(spark, data_dir):
+    t = Tables(spark, data_dir)
+    decided = decisions.decide_with_models(t.raw("check_requests"), t.history(), t.locations(), t.raw("model_assessments"), t.raw("verdict_replies"))
+    return monitoring.review_reduction_report(decided)
+
+
+def model_output_report(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return monitoring.model_output_report(t.raw("model_assessments"), t.raw("verdict_replies"))
+
+
 def null_non_finite_job(spark, data_dir):
     return null_non_finite(Tables(spark, data_dir).raw("model_assessments"))
 
@@ -584,6 +602,21 @@ def approx_distinct_devices(spark, data_dir):
     return reports.approx_distinct_devices(Tables(spark, data_dir).history(staged=False))
 
 
+def rolling_activity(spark, data_dir):
+    store = work_path(spark, "daily-activity")
+    activity.add_summaries(unify_feeds(spark, data_dir), store, "all")
+    return activity.rolling_activity(spark, store)
+
+
+def ip_correlation(spark, data_dir):
+    return country_use.ip_correlation(Tables(spark, data_dir).history())
+
+
+def chargeback_maturity(spark, data_dir):
+    card, fraud, _ = _card(Tables(spark, data_dir))
+    return monitoring.chargeback_maturity(card, fraud)
+
+
 def fraud_losses(spark, data_dir):
     return losses.fraud_losses(Tables(spark, data_dir).history(staged=False))
 
