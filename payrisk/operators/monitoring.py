@@ -9,7 +9,7 @@ from pyspark.sql.window import Window
 from payrisk.config import DEFAULT_CONFIG, DIMENSIONS, Bands
 from payrisk.functions.columns import strip_ws
 from payrisk.operators.decision import label
-from payrisk.operators.feeds import assemble_event_time
+from payrisk.operators.feeds import valid_date
 from payrisk.operators.overlay import parse_verdict
 
 LEVELS = ("low", "medium", "high")
@@ -17,7 +17,7 @@ LEVELS = ("low", "medium", "high")
 
 def _month(date: str) -> Column:
     """First day of the month of a yyyyMMdd number; null if there is no such date."""
-    return F.trunc(assemble_event_time(F.col(date), F.lit(0)).cast("date"), "month")
+    return F.trunc(valid_date(F.col(date)), "month")
 
 
 def chargeback_maturity(card: DataFrame, fraud: DataFrame, months: int = 6) -> DataFrame:
