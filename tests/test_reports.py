@@ -113,3 +113,11 @@ def test_many_requests_without_history_split_alike(spark):
     expected = {(c, t, ts): max(((when, other) for who, other, when, _ in old if who == c and other != t and (when, other) < (ts, t)), default=(None, None))[1] for c, t, ts, _ in asked}
     assert whole == expected
     assert split == expected
+
+
+def test_customers_and_stage_counts(spark):
+    rows = [("t1", "b", 1, True), ("t2", "b", 0, False), (None, "b", None, None), ("t4", "a", 0, True), ("t5", None, 1, False), ("t6", "c", 1, False)]
+    history = spark.createDataFrame(rows, "transaction_id string, customer_id string, is_fraud int, is_showcase boolean")
+    assert [tuple(r) for r in reports.customer_summary(history, 3).collect()] == [(None, 1, 1), ("a", 1, 0), ("b", 2, 1)]
+    assert tuple(reports.stage_counts("all", history, "is_fraud", "customer_id", "is_showcase").first()) == ("all", 6, 3, 3, 2)
+    assert tuple(reports.stage_counts("bare", history, None, None, None).first()) == ("bare", 6, None, None, None)
