@@ -12,7 +12,7 @@ many devices is ranked in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = {"D": "device_id", "T": "device_type", "B": "browser_type"}
@@ -32,6 +32,12 @@ def _appearances(rows: DataFrame) -> DataFrame:
     return first.join(second, ["customer_id", "kind", "value"], "left"), long
 
 
+def _by_first(values: Column, kind: str) -> Column:
+    """The values of one kind in order of first appearance."""
+    picked = F.filter(values, lambda x: x["kind"] == kind)
+    return F.array_sort(F.transform(picked, lambda x: F.struct(x["first"].alias("first"), x["value"].alias("value"), x["second"].alias("second"))))
+
+
 def device_profile(history: DataFrame, shown: int = 10, buckets: int = 16) -> DataFrame:
     rows = history.select("customer_id", "transaction_id", "ts", *KINDS.values())
     keyed = rows.where(F.col("customer_id").isNotNull())
@@ -50,28 +56,25 @@ def device_profile(history: DataFrame, shown: int = 10, buckets: int = 16) -> Da
         .unionByName(apps.where(F.col("kind") != "D").select("customer_id", entry.alias("e")))
         .groupBy("customer_id")
         .agg(F.collect_list("e").alias("values"))
+        .select("customer_id", *(_by_first(F.col("values"), k).alias(f"_{k}") for k in KINDS))
+        .withColumn("_D", F.slice("_D", F.lit(1), keep.cast("int")))
+        .select("*", *(F.transform(f"_{k}", lambda x: x["value"]).alias(f"_all_{k}") for k in KINDS))
     )
     counts = keyed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_c"))
     own = keyed.groupBy("customer_id", "transaction_id").agg(F.count(F.lit(1)).alias("_k"))
+    # Customers come last: their lists are wide, and no row is dealt out again with them.
     t = (
-        rows.join(per_customer, "customer_id", "left")
-        .join(counts, "customer_id", "left")
-        .join(own, ["customer_id", "transaction_id"], "left")
-    )
-    seen = F.transform(
-        F.coalesce(F.col("values"), F.array().cast("array<struct<kind:string,value:string,first:struct<late:boolean,ts:timestamp_ntz,id:string>,second:struct<late:boolean,ts:timestamp_ntz,id:string>>>")),
-        lambda x: F.struct(
-            F.when(x.getField("first").getField("id") != F.col("transaction_id"), x.getField("first"))
-            .otherwise(x.getField("second"))
-            .alias("app"),
-            x.getField("kind").alias("kind"),
-            x.getField("value").alias("value"),
-        ),
+        rows.join(own, ["customer_id", "transaction_id"], "left")
+        .join(counts.join(per_customer, "customer_id", "left"), "customer_id", "left")
     )
 
     def ordered(kind: str):
-        picked = F.filter(seen, lambda x: (x.getField("kind") == kind) & x.getField("app").isNotNull())
-        return F.transform(F.array_sort(picked), lambda x: x.getField("value"))
+        """The customer's list, put in order anew only where the row's own id was the first to use a listed value."""
+        listed, mine = F.col(f"_{kind}"), F.col("transaction_id")
+        seen = F.transform(listed, lambda x: F.struct(F.when(x["first"]["id"] != mine, x["first"]).otherwise(x["second"]).alias("app"), x["value"].alias("value")))
+        anew = F.transform(F.array_sort(F.filter(seen, lambda x: x["app"].isNotNull())), lambda x: x["value"])
+        values = F.when(F.exists(listed, lambda x: x["first"]["id"] == mine), anew).otherwise(F.col(f"_all_{kind}"))
+        return F.coalesce(values, F.array().cast("array<string>"))
 
     return t.select(
         "transaction_id",
