@@ -35,13 +35,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, in an order that interleaves the sources by tempered weights."""
-    return in_mixed_order(docs)
+    """All documents with their `mixed_slot` in an order that interleaves the sources by tempered weights."""
+    return in_mixed_order(docs, "mixed_slot")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document piece and its place in a sequence of at most 2048 tokens."""
-    return pack(token_pieces(docs, default_vocabulary(), 2048), 2048)
+    """Token ids of every document piece and its place in a sequence of at most 2048 tokens.
+
+    Sequences are numbered in mixed order, so training by sequence_id sees the sources by their weights.
+    """
+    return pack(token_pieces(docs, default_vocabulary(), 2048, order="mixed_slot"), 2048, order="mixed_slot")
 
 
 STAGES = [

@@ -193,13 +193,16 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, block_chars: int = 65
     return placed.join(slots, (F.col("index") == F.col("taker")) & (F.col("block") == F.col("taken"))).select("doc_id", "source", "block", "slot", "place")
 
 
-def in_mixed_order(docs: DataFrame, **settings) -> DataFrame:
+def in_mixed_order(docs: DataFrame, slot_name: str | None = None, **settings) -> DataFrame:
     """All documents, range-partitioned and sorted by their slot, so that written files follow the mixture.
 
-    Every row has a place of its own, whatever its doc_id.
+    Every row has a place of its own, whatever its doc_id. Readers may take files in any order: `slot_name`
+    names a column that keeps each row's slot.
     """
     slot, place = (unused(c, docs.columns) for c in ("slot", "place"))
     numbered, row = number_rows(docs)
     order = mix(numbered.select(F.col(row).alias("doc_id"), "source", "text"), **settings)
     order = order.select(F.col("doc_id").alias(row), F.col("slot").alias(slot), F.col("place").alias(place))
-    return numbered.join(order, row).repartitionByRange(slot, place, F.xxhash64("text")).sortWithinPartitions(slot, place).select(docs.columns)
+    return numbered.join(order, row).repartitionByRange(slot, place, F.xxhash64("text")).sortWithinPartitions(slot, place).select(
+        *(c for c in docs.columns if c != slot_name), *([F.col(slot).alias(slot_name)] if slot_name else [])
+    )

@@ -53,7 +53,7 @@ def added_tokens(tokenizer: str) -> dict[str, int]:
     return {token["content"]: token["id"] for token in found}
 
 
-def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048, end_id: int = 0, order: str | None = None) -> DataFrame:
     """(doc_id, piece, start, length, ids): the token ids of whole documents, cut only where they must be.
 
     `vocabulary` is the path of a rank file (a base64 token and its id per line). It and the
@@ -61,27 +61,29 @@ def token_pieces(docs: DataFrame, vocabulary: str, sequence_tokens: int = 2048,
     .json, are read here and sent along with the job. An added token inside a text gets its own id. Every document ends with `end_id`; a null text counts as empty, so each row gives
     one piece or more. A document longer than a sequence is cut into pieces of
     `sequence_tokens` from its end on, so its first piece may be shorter. `start` counts the
-    document's ids before the piece; `ids` holds unsigned 32-bit little-endian ids.
+    document's ids before the piece; `ids` holds unsigned 32-bit little-endian ids. Pieces keep
+    their document's `order`, a LONG column, if one is named.
     """
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     added = added_tokens(os.path.splitext(vocabulary)[0] + ".json")
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kept = [order] if order else []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=shared.value, special_tokens={})
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, *place in zip(batch.column(0).to_pylist(), batch.column(1), *(c.to_pylist() for c in batch.columns[2:])):
                 ids = np.array([*encode_marked(encoding, text.as_py() or "", added), end_id], "<u4")
                 first = len(ids) % sequence_tokens or sequence_tokens
                 cuts = [0, *range(first, len(ids) + 1, sequence_tokens)]
-                rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+                rows += [(doc_id, k, a, b - a, ids[a:b].tobytes(), *place) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * len(kept))
             columns = zip(*rows) if rows else [()] * len(types)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "piece", "start", "length", "ids"])
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["doc_id", "piece", "start", "length", "ids", *kept])
 
-    return docs.select("doc_id", "text").mapInArrow(run, _PIECES)
+    return docs.select("doc_id", "text", *kept).mapInArrow(run, ", ".join([_PIECES, *(f"`{c}` long" for c in kept)]))
 
 
 class OpenBins:
@@ -141,13 +143,16 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(pieces: DataFrame, sequence_tokens: int = 2048, group_rows: int = 100_000) -> DataFrame:
+def pack(pieces: DataFrame, sequence_tokens: int = 2048, group_rows: int = 100_000, order: str | None = None) -> DataFrame:
     """`pieces` with sequence_id and offset (LONG): its place in a sequence of at most `sequence_tokens`.
 
     Only (key, length) pairs go to the packing tasks. They are dealt at random into groups of
     about `group_rows`, which are packed on their own: a task's memory is bounded, and each
     group leaves at most a few sequences unfilled. Offsets have no gaps. An empty table gives
     an empty one; equal rows are packed once each.
+
+    With `order`, a LONG column from 0 on, groups are stretches of that order instead, and sequences are
+    numbered by the first of their pieces: read by sequence_id, they follow the order of the documents.
     """
     key = unused("packing_key", pieces.columns)
     pieces = save(pieces.withColumn(key, F.monotonically_increasing_id()), "pieces")
@@ -156,10 +161,17 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048, group_rows: int = 100_0
     def place(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("key", ignore_index=True)
         bins, offsets = best_fit_decreasing(rows["length"].to_numpy(), sequence_tokens)
+        if order:
+            first = pd.Series(rows["place"].to_numpy()).groupby(bins).min().to_numpy()
+            bins = np.argsort(np.argsort(first, kind="stable"), kind="stable")[bins]
         return pd.DataFrame({"key": rows["key"], "sequence_id": bins + (int(group[0]) << 32), "offset": offsets})
 
+    group, place_in_order = F.pmod(F.xxhash64(key), F.lit(groups)), F.lit(0)
+    if order:
+        places = (pieces.agg(F.max(order)).first()[0] or 0) + 1
+        group, place_in_order = F.floor(F.col(order) / places * groups), F.col(order)
     placed = (
-        pieces.select(F.pmod(F.xxhash64(key), F.lit(groups)).alias("group"), F.col(key).alias("key"), F.col("length").cast("long"))
+        pieces.select(group.alias("group"), F.col(key).alias("key"), F.col("length").cast("long"), place_in_order.alias("place"))
         .groupBy("group").applyInPandas(place, "key long, sequence_id long, offset long")
     )
     kept = [c for c in pieces.columns if c not in (key, "sequence_id", "offset")]

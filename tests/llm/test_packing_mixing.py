@@ -104,3 +104,15 @@ def test_mixed_order_keeps_odd_rows(spark, documents):
     assert found.columns == docs.columns
     assert Counter((r.doc_id, r.text) for r in found.collect()) == Counter((r.doc_id, r.text) for r in given.collect())
     assert mix(docs.where("false")).count() == 0
+
+
+def test_sequences_follow_the_order_of_the_documents(spark):
+    """Made-up pieces, stored in another order than they are to be read in."""
+    pieces = spark.range(600).select((F.col("id") * 7 % 600).alias("place"), (F.col("id") % 9 + 1).alias("length"))
+    rows = pack(pieces, 10, group_rows=100, order="place").collect()
+    first, last = {}, {}
+    for r in rows:
+        first[r.sequence_id] = min(r.place, first.get(r.sequence_id, r.place))
+        last[r.sequence_id] = max(r.place, last.get(r.sequence_id, r.place))
+    assert len(rows) == 600 and [first[s] for s in sorted(first)] == sorted(first.values())
+    assert max(last[s] - first[s] for s in first) < 100
