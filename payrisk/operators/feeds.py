@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from payrisk import schema as S
 from payrisk.config import BROWSER_CODES, CARD_CODES, DEVICE_TYPE_CODES, PAYMENT_CODES
 from payrisk.operators.as_of import latest_fact
+from payrisk.operators.skew import stage
 
 SNAPSHOT_ATTRIBUTES = (
     "accountCity", "accountState", "accountCountry", "accountAge", "isUserRegistered", "numPaymentRejects1dPerUser",
@@ -42,8 +43,12 @@ def latest_account_snapshot(accounts: DataFrame) -> DataFrame:
 
 
 def enrich_with_accounts(labelled: DataFrame, latest: DataFrame) -> DataFrame:
-    """Left join of card rows to the latest snapshot of their account (which may postdate them)."""
-    return labelled.join(latest.drop("snapshot_date"), "accountID", "left")
+    """Left join of card rows to the latest snapshot of their account (which may postdate them).
+
+    Snapshots are written first: Spark splits the rows of a very busy account over several tasks
+    only where both sides of the join come straight from a shuffle.
+    """
+    return labelled.join(stage(latest.drop("snapshot_date"), "latest-accounts", spread=False), "accountID", "left")
 
 
 def fraud_cohort(labelled: DataFrame, min_rows: int = 4) -> DataFrame:

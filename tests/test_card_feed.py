@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from payrisk.operators.feeds import cohort_transactions, conform_card_feed, enrich_with_accounts, fraud_cohort, label_fraud, latest_account_snapshot
+from pyspark.sql import functions as F
+
+from payrisk.operators.feeds import SNAPSHOT_ATTRIBUTES, cohort_transactions, conform_card_feed, enrich_with_accounts, fraud_cohort, label_fraud, latest_account_snapshot
 
 CARD = (
     "transactionID string, accountID string, transactionAmountUSD double, localHour double, transactionDate int, transactionTime int, "
@@ -45,3 +47,24 @@ def test_rows_of_the_first_fraud_accounts(spark):
     cohort = fraud_cohort(labelled)
     assert {tuple(r) for r in cohort.collect()} == {("c", 4, 1), ("d", 4, 1), ("e", 6, 1)}
     assert sorted(r.transactionID for r in cohort_transactions(labelled, cohort, 2).collect()) == [f"{a}{k}" for a in "cd" for k in range(4)]
+
+
+def test_a_busy_account_is_split_over_tasks(spark, capsys):
+    """One made-up account with nearly all rows; sizes from which Spark splits are lowered to fit."""
+    sizes = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in sizes}
+    card = spark.range(0, 40_000, 1, 8).select(F.when(F.col("id") % 100 > 0, "busy").otherwise(F.col("id").cast("string")).alias("accountID"), F.col("id").alias("n"))
+    accounts = spark.range(500).select(
+        F.when(F.col("id") == 0, "busy").otherwise((F.col("id") * 100).cast("string")).alias("accountID"), F.lit(20240101).alias("transactionDate"),
+        *(F.lit("x").alias(c) for c in SNAPSHOT_ATTRIBUTES),
+    )
+    try:
+        for k, v in sizes.items():
+            spark.conf.set(k, v)
+        joined = enrich_with_accounts(card, latest_account_snapshot(accounts))
+        assert len(joined.collect()) == 40_000
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
