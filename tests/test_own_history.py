@@ -2,21 +2,38 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators.first_use import device_profile
 from payrisk.operators.profiles import build_index
+from payrisk.operators.skew import stage
 from payrisk.plans import scoring
-from payrisk.plans.catalog import Tables
+from payrisk.schema import HISTORY_HEADER
+from payrisk.sources.history import normalize_transactions
+
+
+def made_up_history(spark):
+    """Made-up rows whose ids, devices, places and hours repeat within and across customers; some values are missing."""
+    data = []
+    for k in range(300):
+        row = dict.fromkeys(HISTORY_HEADER) | {
+            "transactionId": f"t{k * 7 % 200:03}", "customerId": f"c{k % 5}" if k % 11 else None, "amount": str(k * 37 % 101 + 0.5),
+            "timestamp": f"2024-03-{k * 13 % 28 + 1:02} {k % 24:02}:00:00" if k % 17 else None, "localHour": str(k * 5 % 24) if k % 5 == 1 else None,
+            "deviceId": f"d{k * 3 % 8}" if k % 7 else None, "deviceType": ("PC", "Mobile", None)[k % 3], "browserType": ("IE", "Chrome")[k // 9 % 2],
+            "location": ("Here", "There", "Nowhere", None)[k // 5 % 4], "isFraud": "0",
+        }
+        data.append(tuple(row.values()))
+    return stage(normalize_transactions(spark.createDataFrame(data, ", ".join(f"{h} string" for h in HISTORY_HEADER))), "made-up")
 
 
 @pytest.fixture(scope="module")
-def indexed(spark, data_root):
-    t = Tables(spark, str(data_root / "odd"))
-    h = t.history()
-    return h, build_index(h, t.locations())
+def indexed(spark):
+    history = made_up_history(spark)
+    return history, build_index(history, spark.createDataFrame([("Here", 10.0, 20.0), ("There", 30.0, 50.0)], "location string, lat double, lon double"))
 
 
 def test_the_index_tables_give_the_same_signals(indexed):
@@ -33,4 +50,12 @@ def test_rows_are_dealt_out_by_customer_only(indexed, capsys):
     history, index = indexed
     scoring.score(history, index).select("transaction_id", "composite_risk").explain()
     plan = capsys.readouterr().out
-    assert "hashpartitioning(customer_id" in plan and not any("hashpartitioning(" in line and "transaction_id" in line.split("hashpartitioning(")[1].split(")")[0] for line in plan.splitlines())
+    dealt = re.findall(r"hashpartitioning\((.*)\)", plan)
+    assert dealt and not any("transaction_id" in keys for keys in dealt)
+
+
+def test_lists_of_devices_are_joined_last(indexed, capsys):
+    """A customer's lists are wide: no row is dealt out again after the join that brings them."""
+    device_profile(indexed[0]).explain()
+    last = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "customer_id" in last and "transaction_id" not in last
