@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from payrisk.operators.profiles import HistoryIndex
-from payrisk.operators.skew import stage
+from payrisk.operators.skew import spread_partitions, stage, unstage
 from payrisk.plans.requests import score_valid_requests
 from payrisk.sources.audit import AUDIT_OPTIONS, audit_records
 from payrisk.sources.requests import validate_any_route, validate_requests
@@ -45,10 +45,10 @@ def start_validation_stream(spark: SparkSession, landing: str, accepted: str, qu
     """Route valid requests with their parsed fields to `accepted`, and others with body and errors to `quarantine`."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        v = validate_any_route(batch).persist()
+        v = stage(validate_any_route(spread_partitions(batch)), "validated-batch", spread=False)
         v.where(F.col("valid")).drop("body").write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
         v.where(~F.col("valid")).select(*batch.columns, "valid", "errors").write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
-        v.unpersist()
+        unstage(v)
 
     return (
         read_request_stream(spark, landing)
@@ -72,7 +72,8 @@ def start_scoring_stream(
     """Score full-route requests as they land; append scored rows, audit records and quarantine."""
     # The index tables are already stored once (see profiles.build_index) and are only read here.
     def handle(batch: DataFrame, batch_id: int) -> None:
-        validated = validate_requests(batch).persist()
+        # Written and read back: scoring reads them in many places, and with the parsing in each the plan outgrows the driver.
+        validated = stage(validate_requests(spread_partitions(batch)), "validated-batch", spread=False)
         validated.where(~F.col("valid")).select("request_id", "received_at", "route", "body", "errors").write.mode(
             "overwrite"
         ).parquet(_batch_path(quarantine, batch_id))
@@ -82,7 +83,8 @@ def start_scoring_stream(
         audit_records(out, source).write.mode("overwrite").options(**AUDIT_OPTIONS).json(
             _batch_path(audit, batch_id)
         )
-        validated.unpersist()
+        unstage(validated)
+        unstage(out)
 
     return (
         read_request_stream(spark, landing)
