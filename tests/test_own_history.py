@@ -8,6 +8,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk.operators import own_history
 from payrisk.operators.first_use import device_profile
 from payrisk.operators.profiles import build_index
 from payrisk.operators.skew import stage
@@ -59,3 +60,21 @@ def test_lists_of_devices_are_joined_last(indexed, capsys):
     device_profile(indexed[0]).explain()
     last = next(line for line in capsys.readouterr().out.splitlines() if "Join" in line)
     assert "customer_id" in last and "transaction_id" not in last
+
+
+def test_large_histories_are_dealt_into_more_parts(indexed, monkeypatch, capsys):
+    """A task sorts the rows that it holds several times, so their number must not grow with the history."""
+    monkeypatch.setattr(own_history, "ROWS_PER_TASK", 1)
+    own_history.profile_history(indexed[1]).explain()
+    known = indexed[0].where("customer_id is not null").count()
+    assert f", {known})" in "".join(re.findall(r"hashpartitioning\(customer_id\S*, \d+\)", capsys.readouterr().out))
+
+
+def test_large_customers_get_the_same_profiles(indexed, monkeypatch):
+    index = indexed[1]
+    rounded = [F.round(c, 6).alias(c) for c in scoring.SIGNAL_COLUMNS]
+    scores = []
+    for most in (1_000, 54):
+        monkeypatch.setattr(own_history, "MOST_ROWS_OF_CUSTOMER", most)
+        scores.append(scoring.score(index.history, index).select("transaction_id", "customer_id", "p_history_rows", "previous_transaction_id", *rounded))
+    assert scores[0].exceptAll(scores[1]).isEmpty() and scores[1].exceptAll(scores[0]).isEmpty()
