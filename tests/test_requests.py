@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from payrisk.operators.overlay import apply_assessments, parse_verdict
-from payrisk.sources.requests import expand_short_requests, validate_requests
+from payrisk.sources.requests import expand_short_requests, validate_any_route, validate_requests
 
 NOW = dt.datetime(2024, 3, 1, 12, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -100,3 +100,10 @@ def test_assessment_overlay(spark):
     assert got["geo"].risk == 0.3 and not got["geo"].overridden
     assert got["device"].label == "high" and got["device"].overridden
     assert len(got) == 4
+
+
+def test_a_filter_on_valid_requests_parses_each_body_once(spark, capsys):
+    """Spark moves filters towards the input; one on `valid` must not take the parsing of a body with it for every field."""
+    validate_any_route(frame(spark, FULL, "check")).where("valid").select("customer_id").explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and not any("parse" in line.lower() and "json" in line.lower() for line in filters)
