@@ -43,3 +43,13 @@ def test_backtest_roll_up(spark):
     assert found["precision"] == 0.5
     assert abs(found["recall"] - 1 / 3) < 1e-9
     assert found["review_rate"] == 0.2
+
+
+def test_backtest_sample_orders_the_rows_of_chosen_customers_only(spark, capsys):
+    rows = [(f"c{k % 6}", k % 2, f"t{k:02}", None if k < 6 else k, "x" if k == 7 else None) for k in range(24)]
+    sample = reports.backtest_sample(spark.createDataFrame(rows, "customer_id string, is_fraud int, transaction_id string, ts int, note string"), 2, 1)
+    found = sorted((r.customer_id, r.is_fraud, r.transaction_id, r.ts, r.note) for r in sample.collect())
+    assert found == [("c0", 0, "t06", 6, None), ("c1", 1, "t07", 7, "x"), ("c3", 1, "t09", 9, None)]
+    sample.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "min_by" in line or "LeftSemi" in line]
+    assert "LeftSemi" in steps[-1]
