@@ -78,3 +78,14 @@ def test_large_customers_get_the_same_profiles(indexed, monkeypatch):
         monkeypatch.setattr(own_history, "MOST_ROWS_OF_CUSTOMER", most)
         scores.append(scoring.score(index.history, index).select("transaction_id", "customer_id", "p_history_rows", "previous_transaction_id", *rounded))
     assert scores[0].exceptAll(scores[1]).isEmpty() and scores[1].exceptAll(scores[0]).isEmpty()
+
+
+def test_device_lists_are_dealt_out_by_customer_only(indexed, monkeypatch, capsys):
+    """Large customers take another way to the same lists, also where an id brings more devices than are shown."""
+    found = device_profile(indexed[0], shown=2)
+    found.explain()
+    dealt = re.findall(r"hashpartitioning\((.*)\)", capsys.readouterr().out)
+    assert dealt and not any("transaction_id" in keys or "value" in keys for keys in dealt)
+    monkeypatch.setattr(own_history, "MOST_ROWS_OF_CUSTOMER", 54)
+    joined = device_profile(indexed[0], shown=2)
+    assert found.exceptAll(joined).isEmpty() and joined.exceptAll(found).isEmpty()
