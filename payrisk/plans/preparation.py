@@ -41,13 +41,23 @@ def stage_report(card: DataFrame, fraud: DataFrame, prepared: DataFrame) -> Data
 
 
 def unify_feeds(card: DataFrame, fraud: DataFrame, accounts: DataFrame, upi: DataFrame, out_path: str) -> DataFrame:
-    """Both feeds conformed and unioned; written partitioned by source and read back."""
+    """Both feeds conformed and unioned; written to one folder per source and read back."""
     enriched = feeds.enrich_with_accounts(feeds.label_fraud(card, fraud), feeds.latest_account_snapshot(accounts))
     unified = feeds.unify_feeds(feeds.conform_card_feed(enriched), feeds.conform_upi_feed(upi))
-    unified.write.mode("overwrite").partitionBy("source").parquet(out_path)
+    for source, rows in by_source(unified).items():
+        rows.write.mode("overwrite").parquet(f"{out_path}/source={source}")
     return card.sparkSession.read.parquet(out_path)
 
 
+def by_source(unified: DataFrame) -> dict[str, DataFrame]:
+    """The rows of each feed without their source.
+
+    Every feed is planned and written on its own: to write both by source at once, a task would first sort
+    all its rows by source, however many they are.
+    """
+    return {source: unified.where(F.col("source") == source).drop("source") for source in (feeds.CARD_SOURCE, feeds.UPI_SOURCE)}
+
+
 def curate_showcase_history(upi: DataFrame, card: DataFrame, fraud: DataFrame, accounts: DataFrame, out_path: str) -> DataFrame:
     """Pick five showcase transactions and their background; write all 31 columns as CSV with a header."""
     card_history = feeds.prepare_card_feed(card, fraud, accounts, 20)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from payrisk.plans import catalog
+from payrisk.operators import feeds
+from payrisk.plans import catalog, preparation
 
 
 def test_jobs_report_their_stages(spark, data_root, caplog):
@@ -17,3 +18,13 @@ def test_jobs_report_their_stages(spark, data_root, caplog):
     assert [name for name in ("raw_card", "fraud_list", "labelled_card", "card_history") if not any(name in m for m in stages)] == []
     assert any("card_history" in m and f": {rows}," in m for m in stages)
     assert len(caplog.records) == shown > 0
+
+
+def test_each_feed_is_written_from_its_own_rows(spark, capsys):
+    """Both at once would be sorted by source first, with all rows of a task in memory."""
+    card, upi = (spark.range(n).selectExpr("id AS transaction_id") for n in (2, 3))
+    parts = preparation.by_source(feeds.unify_feeds(card, upi.selectExpr("*", f"'{feeds.UPI_SOURCE}' AS source")))
+    assert {source: rows.count() for source, rows in parts.items()} == {feeds.CARD_SOURCE: 2, feeds.UPI_SOURCE: 3}
+    for rows in parts.values():
+        rows.explain()
+    assert "Union" not in capsys.readouterr().out
