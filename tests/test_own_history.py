@@ -55,6 +55,13 @@ def test_rows_are_dealt_out_by_customer_only(indexed, capsys):
     assert dealt and not any("transaction_id" in keys for keys in dealt)
 
 
+def test_values_read_from_other_columns_are_not_dealt_out(indexed, capsys):
+    scoring.score(indexed[0], indexed[1]).select("composite_risk").explain("formatted")
+    dealt = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*REPARTITION_BY_NUM", capsys.readouterr().out)
+    names = {column.split("#")[0] for columns in dealt for column in columns.split(", ")}
+    assert names and names <= {*indexed[0].columns, "own_lat", "own_lon"}
+
+
 def test_lists_of_devices_are_joined_last(indexed, capsys):
     """A customer's lists are wide: no row is dealt out again after the join that brings them."""
     device_profile(indexed[0]).explain()
