check_fraud_requests: index only the history that the requests can match

Symptom: scoring a batch of requests read and moved the whole history several times.
Evidence: the index was built for every customer and every transaction id; over 511,275 history rows and 121,200 requests that was 7,074,938 rows read and 732 MB shuffled.
Fix: the index takes the rows to be scored, keeps their customers only, stores those rows once, and orders amounts only for customers with an id that is scored again.
Effect: at 1 GB of input CPU 1860 -> 1170 s, shuffle 7.44 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.87 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 403 -> 354 MB; at 6 GB of input CPU 7816 -> 4361 s, shuffle 45.09 -> 14.45 GB, spill 3.83 -> 0.08 GB, read 20.92 -> 10.69 GB, longest task 53 -> 58 s, peak JVM execution memory of a task 1309 -> 807 MB; with hot keys, at 1 GB of input CPU 2034 -> 1312 s, shuffle 7.02 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.86 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 537 -> 354 MB.

@@ -65,11 +65,12 @@ class HistoryIndex:
     config: EngineConfig
     kinds: Collection[str] = ALL_KINDS  # what is profiled; other kinds count as never seen
     history: DataFrame | None = None  # the table that was indexed
+    targets: DataFrame | None = None  # the only rows to profile, if they are known; `narrowed` is then stored already
 
     @cached_property
     def rows(self) -> DataFrame:
         """The narrowed history rows."""
-        return stage(self.narrowed, "index-rows", spread=False)
+        return stage(self.narrowed, "index-rows", spread=False) if self.targets is None else self.narrowed
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -84,18 +85,31 @@ class HistoryIndex:
     @cached_property
     def keys(self) -> DataFrame:
         """One row per (customer_id, transaction_id): leave-one-out moments and the id's own histograms."""
+        key = ["customer_id", "transaction_id"]
+        rows = own = self.narrowed
+        if self.targets is not None:
+            # Only an id that a target has is ever left out, so only the amounts of its customer are put in order.
+            own = stage(rows.join(self.targets.select(key).distinct(), key, "left_semi"), "index-own-rows", spread=False)
+            rows = of_targets(rows, own)
         if AMOUNT in self.kinds:
-            groups = leave_one_out_moments(self.narrowed, hot_customers(self.totals.select("customer_id", "rows"), self.config.skew))
+            groups = leave_one_out_moments(rows, hot_customers(self.customers.select("customer_id", "rows"), self.config.skew))
         else:
-            groups = self.narrowed.groupBy("customer_id", "transaction_id").agg(F.count(F.lit(1)).alias("k_rows")).withColumn("loo", empty_moment())
-        own = _id_histograms(self._stacked, self.devices)
-        return stage(groups.join(own, ["customer_id", "transaction_id"], "left"), "index-keys", spread=False)
+            groups = own.groupBy(key).agg(F.count(F.lit(1)).alias("k_rows")).withColumn("loo", empty_moment())
+        if self.targets is not None:
+            groups = groups.join(own.select(key).distinct(), key, "left_semi")
+        histograms = _id_histograms(_stacked(own, self.kinds), self.devices)
+        return stage(groups.join(histograms, key, "left"), "index-keys", spread=False)
 
     @property
     def _stacked(self) -> DataFrame:
         return _stacked(self.narrowed, self.kinds)
 
 
+def of_targets(table: DataFrame, targets: DataFrame) -> DataFrame:
+    """The rows of a table whose customer has a target."""
+    return table.join(targets.select("customer_id").distinct(), "customer_id", "left_semi")
+
+
 def prepare_places(locations: DataFrame, config: EngineConfig) -> DataFrame:
     """The location table (exact names) behind a size check for broadcasting."""
     places = (
@@ -329,12 +343,18 @@ def leave_one_out_moments(rows: DataFrame, hot: DataFrame) -> DataFrame:
 
 def build_index(
     history: DataFrame, locations: DataFrame | None = None, config: EngineConfig = DEFAULT_CONFIG, kinds: Collection[str] = ALL_KINDS,
+    targets: DataFrame | None = None,
 ) -> HistoryIndex:
-    """The tables that leave-one-out profiles of a normalized history are read from, for these kinds of value."""
+    """The tables that leave-one-out profiles of a normalized history are read from, for these kinds of value.
+
+    `targets` (customer_id, transaction_id) names the only rows that will be profiled, if they are known. A profile
+    holds rows of its own customer only, so other customers are then left out, and the rest is stored once for all tables.
+    """
     if locations is None:
         locations = history.sparkSession.createDataFrame([], "location string, lat double, lon double")
     places = prepare_places(locations, config)
-    rows = _history_rows(history, places)
+    rows = _history_rows(history if targets is None else of_targets(history, targets), places)
+    # Not from the stored rows: the last digits of a mean depend on the order in which amounts are read.
     totals = rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("amount").alias("amt_n"),
@@ -350,7 +370,9 @@ def build_index(
         F.count("br").alias("br_n"),
         F.count("dt").alias("dt_n"),
     )
-    return HistoryIndex(rows, totals, places, config, frozenset(kinds), history)
+    if targets is not None:
+        rows = stage(rows, "index-rows", spread=False)
+    return HistoryIndex(rows, totals, places, config, frozenset(kinds), history, targets)
 
 
 def _value_counts(stacked: DataFrame, *keys: str) -> DataFrame:

@@ -52,7 +52,7 @@ def check_fraud_requests(
     validated = stage(validate_requests(spread_partitions(requests)), "validated-requests", spread=False)
     if quarantine_path:
         write_quarantine(validated, quarantine_path)
-    index = index or build_index(history, locations, config)
+    index = index or build_index(history, locations, config, targets=as_transactions(validated).select("customer_id", "transaction_id"))
     scored = stage(score_valid_requests(validated, index), "scored-requests", spread=False)
     if audit_path:
         write_audit(audit_records(scored, source), audit_path)
