@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk.operators.profiles import build_index
-from payrisk.plans import scoring
+from payrisk.plans import decisions, scoring
+from payrisk.plans import requests as request_plans
 from test_own_history import made_up_history
 
 
@@ -45,3 +49,21 @@ def test_new_ids_leave_nothing_out(tables):
     for some in (requests.where("transaction_id like 'new-%'"), requests.limit(0)):
         part = build_index(history, places, targets=some.select("customer_id", "transaction_id"))
         assert part.keys.isEmpty()
+
+
+def test_decisions_index_only_the_customers_that_ask(tables, spark, monkeypatch):
+    history, places, _ = tables
+    # Requests made up for the test; the last one lacks its amount.
+    full = {"transactionId": "t001", "customerId": "c1", "amount": 5.0, "timestamp": "2024-01-01T10:00:00"}
+    bodies = [full, {**full, "customerId": "nobody"}, {**full, "customerId": "c2", "amount": None}]
+    rows = [(k, datetime(2024, 1, 1), "check", json.dumps(body)) for k, body in enumerate(bodies)]
+    found = []
+
+    def score(validated, index):
+        found.extend(r.customer_id for r in index.rows.select("customer_id").distinct().collect())
+        raise RuntimeError("seen")
+
+    monkeypatch.setattr(request_plans, "score_valid_requests", score)
+    with pytest.raises(RuntimeError, match="seen"):
+        decisions.decide_with_models(spark.createDataFrame(rows, "request_id long, received_at timestamp, route string, body string"), history, places, None, None)
+    assert found == ["c1"]
